@@ -9,7 +9,7 @@ costs no more than its share of the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loggerlab.functions.bands import temp_column
@@ -233,3 +233,111 @@ def guarded_daily(rd: DataFrame, unit: str = "F") -> DataFrame:
         F.when(present, F.col("t_max")).alias("max_temp"),
         F.when(present, mean_half_even(F.col("t_sum"), F.col("n_temp"))).alias("mean_temp"),
     )
+
+
+def county_daily_stats(rd: DataFrame, inv: DataFrame, unit: str = "F") -> DataFrame:
+    """Per (county, date): station-seasons reporting, those with a valid
+    daily mean, the unweighted mean of the valid daily means and the largest
+    daily maximum. A station-season's county is the smallest non-null county
+    of its inventory rows; readings without one fall under a null county."""
+    d = guarded_daily(rd, unit)
+    county = inv.groupBy("year", "station_id").agg(F.min("county").alias("county"))
+    j = d.join(county, SEASON_KEYS, "left")
+    agg = j.groupBy("county", "date").agg(
+        F.count(F.lit(1)).alias("n_stations"),
+        F.count("mean_temp").alias("n_valid"),
+        F.sum(exact("mean_temp")).alias("_sum"),
+        F.max("max_temp").alias("max_max"),
+    )
+    return agg.select(
+        "county", "date", "n_stations", "n_valid",
+        F.when(F.col("n_valid") > 0, (F.col("_sum") / F.col("n_valid")).cast("double")).alias("avg_mean"),
+        "max_max",
+    )
+
+
+def seven_day_max_average(rd: DataFrame, unit: str = "F") -> DataFrame:
+    """Per daily row: the mean of the daily maxima of the seven calendar
+    dates ending on it (null unless all seven have a non-null maximum) and
+    how many of those dates have a daily row. The window holds one
+    station-season's days."""
+    d = guarded_daily(rd, unit).select(*DAY_KEYS, F.col("max_temp").alias("daily_max"))
+    day_no = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
+    w = (
+        Window.partitionBy(*SEASON_KEYS).orderBy(day_no).rangeBetween(-6, 0)
+    )
+    return d.select(
+        *DAY_KEYS, "daily_max",
+        F.count(F.lit(1)).over(w).cast("int").alias("n_days7"),
+        F.when(F.count("daily_max").over(w) == 7,
+               (F.sum(exact("daily_max")).over(w) / 7).cast("double")).alias("avg7"),
+    )
+
+
+def deployment_calendar(rd: DataFrame) -> DataFrame:
+    """Every calendar date from each station-season's first to last reading
+    date, with its readings, valid readings and whether it has data."""
+    counts = rd.groupBy(*DAY_KEYS).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.count("temp_c").alias("n_valid")
+    )
+    span = counts.groupBy(*SEASON_KEYS).agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+    days = span.where(F.col("_lo").isNotNull()).select(
+        *SEASON_KEYS, F.explode(F.sequence("_lo", "_hi")).alias("date")
+    )
+    j = days.join(counts.where(F.col("date").isNotNull()), DAY_KEYS, "left")
+    n = F.coalesce(F.col("n_readings"), F.lit(0)).cast("bigint")
+    return j.select(
+        *DAY_KEYS, n.alias("n_readings"),
+        F.coalesce(F.col("n_valid"), F.lit(0)).cast("bigint").alias("n_valid"),
+        (n > 0).alias("has_data"),
+    )
+
+
+# Rank accuracy of the quantile sketches: relative error 1/ACCURACY of the
+# count, well inside 1 % and exact for small groups.
+SKETCH_ACCURACY = 10_000
+
+
+def approx_daily_median(rd: DataFrame, unit: str = "F") -> DataFrame:
+    """Approximate median of the non-null temperatures per station-day from
+    a mergeable quantile sketch (bounded state even for a huge day)."""
+    t = F.col(temp_column(unit))
+    agg = rd.where(t.isNotNull()).groupBy(*DAY_KEYS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(t, 0.5, SKETCH_ACCURACY).alias("median"),
+    )
+    return agg.select(*DAY_KEYS, "n", F.col("median").cast("double").alias("median"))
+
+
+def approx_temp_quantiles(rd: DataFrame, unit: str = "F") -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles per station-season."""
+    t = F.col(temp_column(unit))
+    agg = rd.where(t.isNotNull()).groupBy(*SEASON_KEYS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(t, [0.1, 0.5, 0.9], SKETCH_ACCURACY).alias("_q"),
+    )
+    return agg.select(
+        *SEASON_KEYS, "n",
+        F.col("_q")[0].cast("double").alias("p10"),
+        F.col("_q")[1].cast("double").alias("p50"),
+        F.col("_q")[2].cast("double").alias("p90"),
+    )
+
+
+# HyperLogLog sketch size (log2 of buckets): about 0.8 % standard error;
+# small counts are held exactly in the sketch's list mode.
+HLL_LG_K = 14
+
+
+def approx_distinct_stations(rd: DataFrame) -> DataFrame:
+    """Approximate distinct stations and loggers per season from HLL
+    sketches, and the exact reading count."""
+    agg = rd.groupBy("year").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("station_id", HLL_LG_K)).alias("n_stations"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("logger_sn", HLL_LG_K)).alias("n_loggers"),
+        F.count(F.lit(1)).alias("n_readings"),
+    )
+    return agg.select(
+        "year", F.col("n_stations").cast("bigint"),
+        F.coalesce(F.col("n_loggers"), F.lit(0)).cast("bigint").alias("n_loggers"), "n_readings",
+    )

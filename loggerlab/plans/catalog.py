@@ -2,30 +2,332 @@
 
 Each function takes a SparkSession and the folder holding the stored tables
 (``readings``, ``deployments``, ``upload_lines``, ``exposure_labels``) and
-returns the job's result as a DataFrame. Parameters that a user would pick
-in the dashboard have defaults; where the dashboard derives a default from
-the data (the latest season, the first station), so do these jobs.
+returns the job's result as a DataFrame. Parameters that a user picks in the
+dashboard have defaults; where the dashboard derives a default from the data
+(the latest season, a station of it), so do these jobs, with one small
+aggregate.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loggerlab.operators import daily
+from loggerlab.operators import daily, inventory, labels, quality, series, thermal
 from loggerlab.plans.output import written
-from loggerlab.sources import tables
+from loggerlab.session import run_dir
+from loggerlab.sources import csv_io, tables, uploads
+
+
+# ---------------------------------------------------------------- defaults
+def default_year(spark: SparkSession, folder: str) -> int | None:
+    """The latest season of the inventory (the dashboard's opening season)."""
+    return tables.deployments(spark, folder).agg(F.max("year")).first()[0]
+
+
+def default_station(spark: SparkSession, folder: str, year: int | None) -> int | None:
+    """The first (smallest) station of a season's inventory."""
+    inv = tables.deployments(spark, folder)
+    return inv.where(F.col("year") == year).agg(F.min("station_id")).first()[0]
+
+
+def busiest_station_season(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """(year, station_id) with the most readings in the latest season of the
+    readings: the heaviest single series, used as the default series."""
+    rd = tables.readings(spark, folder)
+    year = rd.agg(F.max("year")).first()[0]
+    row = (
+        rd.where(F.col("year") == year).groupBy("station_id").count()
+        .orderBy(F.col("count").desc(), F.col("station_id")).first()
+    )
+    return year, row["station_id"]
 
 
+# ------------------------------------------------------------ daily tables
 def build_daily_stats(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
     """Daily statistics of every station and season, written as a table
-    partitioned by year and clustered by station and date."""
-    rd = tables.readings(spark, folder)
-    out = daily.daily_stats(rd, unit)
+    partitioned by year and sorted by station and date within files."""
+    out = daily.daily_stats(tables.readings(spark, folder), unit)
     return written(out, "daily_stats", partition_by=("year",), sort_by=("station_id", "date"))
 
 
 def build_station_summaries(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
     """Deployment summary of every station and season, from the daily rows."""
-    rd = tables.readings(spark, folder)
-    out = daily.station_summary(daily.daily_stats(rd, unit))
+    out = daily.station_summary(daily.daily_stats(tables.readings(spark, folder), unit))
     return written(out, "station_summaries", partition_by=("year",), sort_by=("station_id",))
+
+
+def summary_long(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    summ = daily.station_summary(daily.daily_stats(tables.readings(spark, folder), unit))
+    return daily.summary_long(summ, unit)
+
+
+def chart_series(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    return daily.chart_series(tables.readings(spark, folder), unit)
+
+
+def monthly_stats(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    return daily.monthly_stats(tables.readings(spark, folder), unit)
+
+
+def county_daily_stats(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    return daily.county_daily_stats(
+        tables.readings(spark, folder), tables.deployments(spark, folder), unit)
+
+
+def seven_day_max_average(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    return daily.seven_day_max_average(tables.readings(spark, folder), unit)
+
+
+def deployment_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.deployment_calendar(tables.readings(spark, folder))
+
+
+def approx_daily_median(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    return daily.approx_daily_median(tables.readings(spark, folder), unit)
+
+
+def approx_temp_quantiles(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    return daily.approx_temp_quantiles(tables.readings(spark, folder), unit)
+
+
+def approx_distinct_stations(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.approx_distinct_stations(tables.readings(spark, folder))
+
+
+# --------------------------------------------------------------- inventory
+def build_enriched_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The start-up inventory with each station's active years, written."""
+    out = inventory.enrich_inventory(tables.deployments(spark, folder))
+    return written(out, "enriched_inventory", partition_by=("year",), sort_by=("station_id",))
+
+
+def stations_for_year(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    y = default_year(spark, folder) if year is None else year
+    return inventory.stations_for_year(tables.deployments(spark, folder), y)
+
+
+def station_lookup(spark: SparkSession, folder: str, year: int | None = None,
+                   station_id: int | None = None) -> DataFrame:
+    y = default_year(spark, folder) if year is None else year
+    s = default_station(spark, folder, y) if station_id is None else station_id
+    return inventory.station_lookup(tables.deployments(spark, folder), y, s)
+
+
+def carry_over_stations(spark: SparkSession, folder: str, from_year: int | None = None,
+                        to_year: int | None = None) -> DataFrame:
+    """Default: from the second-latest season to the latest one."""
+    inv = tables.deployments(spark, folder)
+    if to_year is None:
+        to_year = default_year(spark, folder)
+    if from_year is None:
+        from_year = inv.where(F.col("year") < to_year).agg(F.max("year")).first()[0]
+    return inventory.carry_over_stations(inv, from_year, to_year)
+
+
+def stations_with_data(spark: SparkSession, folder: str, present: bool = True) -> DataFrame:
+    return inventory.stations_with_data(
+        tables.deployments(spark, folder), tables.readings(spark, folder), present)
+
+
+def station_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.station_bounds(tables.deployments(spark, folder))
+
+
+def year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.year_counts(tables.deployments(spark, folder), tables.readings(spark, folder))
+
+
+def inventory_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.inventory_counts(tables.deployments(spark, folder))
+
+
+def latest_year(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.latest_year(tables.deployments(spark, folder))
+
+
+def station_options(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    y = default_year(spark, folder) if year is None else year
+    return inventory.station_options(tables.deployments(spark, folder), y)
+
+
+def random_station(spark: SparkSession, folder: str, year: int | None = None,
+                   seed: int = 0) -> DataFrame:
+    return inventory.random_station(tables.deployments(spark, folder), year, seed)
+
+
+def inventory_page(spark: SparkSession, folder: str, order_by: str = "station_name",
+                   page: int = 1, size: int = 10) -> DataFrame:
+    return inventory.inventory_page(tables.deployments(spark, folder), order_by, page, size)
+
+
+def stringify_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.stringify_numeric(tables.deployments(spark, folder))
+
+
+def filter_inventory(spark: SparkSession, folder: str, filters=None) -> DataFrame:
+    f = {"station_name": "creek", "county": "county"} if filters is None else filters
+    return inventory.filter_inventory(tables.deployments(spark, folder), f)
+
+
+def search_inventory(spark: SparkSession, folder: str, text: str = "creek 44") -> DataFrame:
+    return inventory.search_inventory(tables.deployments(spark, folder), text)
+
+
+def station_titles(spark: SparkSession, folder: str, width: int = 80) -> DataFrame:
+    return inventory.station_titles(tables.deployments(spark, folder), width)
+
+
+def station_markers(spark: SparkSession, folder: str, year: int | None = None,
+                    selected: int | None = None) -> DataFrame:
+    y = default_year(spark, folder) if year is None else year
+    s = default_station(spark, folder, y) if selected is None else selected
+    return inventory.station_markers(tables.deployments(spark, folder), y, s)
+
+
+def station_info_long(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.station_info_long(tables.deployments(spark, folder))
+
+
+def download_manifest(spark: SparkSession, folder: str, prefix: str = "wav") -> DataFrame:
+    return inventory.download_manifest(
+        tables.deployments(spark, folder), tables.readings(spark, folder), prefix)
+
+
+def inventory_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.inventory_duplicates(tables.deployments(spark, folder))
+
+
+def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.name_variants(tables.deployments(spark, folder))
+
+
+# ------------------------------------------------------------------ series
+def station_series(spark: SparkSession, folder: str, year: int | None = None,
+                   station_id: int | None = None) -> DataFrame:
+    """Default: the station-season with the most readings of the latest season."""
+    if year is None or station_id is None:
+        year, station_id = busiest_station_season(spark, folder)
+    return series.station_series(tables.readings(spark, folder), year, station_id)
+
+
+def series_between(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Default window: the first week of July of the latest season."""
+    if start is None or end is None:
+        y = tables.readings(spark, folder).agg(F.max("year")).first()[0]
+        start, end = f"{y}-07-01 00:00:00", f"{y}-07-08 00:00:00"
+    return series.series_between(tables.readings(spark, folder), start, end)
+
+
+def c_to_f(spark: SparkSession, folder: str, digits: int = 1) -> DataFrame:
+    return series.c_to_f(tables.readings(spark, folder), digits)
+
+
+def f_to_c(spark: SparkSession, folder: str, digits: int = 1) -> DataFrame:
+    return series.f_to_c(tables.readings(spark, folder), digits)
+
+
+def band_readings(spark: SparkSession, folder: str, scheme: str = "btrout",
+                  unit: str = "F") -> DataFrame:
+    return series.band_readings(tables.readings(spark, folder), scheme, unit)
+
+
+def band_hours(spark: SparkSession, folder: str, scheme: str = "btrout", unit: str = "F") -> DataFrame:
+    return series.band_hours(tables.readings(spark, folder), scheme, unit)
+
+
+def unit_band_disagreement(spark: SparkSession, folder: str, scheme: str = "btrout") -> DataFrame:
+    return series.unit_band_disagreement(tables.readings(spark, folder), scheme)
+
+
+def unit_mismatch_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return series.unit_mismatch_readings(tables.readings(spark, folder))
+
+
+# ----------------------------------------------------------------- thermal
+def thermal_class(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    return thermal.thermal_class(tables.readings(spark, folder), unit)
+
+
+def thermal_class_counts(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    return thermal.thermal_class_counts(tables.readings(spark, folder), unit)
+
+
+def thermal_class_changes(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    return thermal.thermal_class_changes(tables.readings(spark, folder), unit)
+
+
+def exceedance_days(spark: SparkSession, folder: str, unit: str = "F",
+                    threshold: float | None = None) -> DataFrame:
+    return thermal.exceedance_days(tables.readings(spark, folder), unit, threshold)
+
+
+# ----------------------------------------------------------------- quality
+def repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.repeated_readings(tables.readings(spark, folder))
+
+
+def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings with repeats removed, written partitioned by year."""
+    out = quality.dedupe_readings(tables.readings(spark, folder))
+    return written(out, "dedupe_readings", partition_by=("year",), sort_by=("station_id", "date_time"))
+
+
+def orphan_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_readings(tables.readings(spark, folder), tables.deployments(spark, folder))
+
+
+def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reading_gaps(tables.readings(spark, folder))
+
+
+def deployment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.deployment_coverage(tables.readings(spark, folder))
+
+
+def late_readings(spark: SparkSession, folder: str, allowed_hours: float = 24) -> DataFrame:
+    return quality.late_readings(tables.readings(spark, folder), allowed_hours)
+
+
+def location_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.location_drift(tables.readings(spark, folder), tables.deployments(spark, folder))
+
+
+def label_consensus(spark: SparkSession, folder: str) -> DataFrame:
+    return labels.label_consensus(tables.exposure_labels(spark, folder))
+
+
+# ----------------------------------------------------------------- uploads
+def load_reading_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed readings of the season's latest uploads, written by year."""
+    out = uploads.load_reading_uploads(tables.upload_lines(spark, folder))
+    return written(out, "reading_uploads", partition_by=("year",))
+
+
+def load_inventory_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    out = uploads.load_inventory_uploads(tables.upload_lines(spark, folder))
+    return written(out, "inventory_uploads")
+
+
+def quarantine_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
+    out = uploads.quarantine_upload_lines(tables.upload_lines(spark, folder))
+    return written(out, "quarantine")
+
+
+# ----------------------------------------------------------------- exports
+def export_station_csv(spark: SparkSession, folder: str, year: int | None = None,
+                       station_id: int | None = None) -> DataFrame:
+    path = os.path.join(run_dir(spark, "station_csv"), "files")
+    return csv_io.export_station_csv(tables.readings(spark, folder), path, year, station_id)
+
+
+def export_year_archive(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    path = os.path.join(run_dir(spark, "year_archive"), "files")
+    return csv_io.export_year_archive(tables.readings(spark, folder), path, year)
+
+
+def export_inventory_csv(spark: SparkSession, folder: str) -> DataFrame:
+    path = os.path.join(run_dir(spark, "inventory_csv"), "files")
+    return csv_io.export_inventory_csv(tables.deployments(spark, folder), path)
