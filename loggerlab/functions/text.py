@@ -8,6 +8,7 @@ import pandas as pd
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loggerlab.functions.numbers import na_text
 
@@ -42,7 +43,7 @@ def wrap_words(text: Column, width: int) -> Column:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(names: pd.Series) -> pd.Series:
     # Spark SQL has no Unicode normalization function; this is the only
     # Python step, run on Arrow batches of names.

@@ -251,7 +251,7 @@ def county_daily_stats(rd: DataFrame, inv: DataFrame, unit: str = "F") -> DataFr
     )
     return agg.select(
         "county", "date", "n_stations", "n_valid",
-        F.when(F.col("n_valid") > 0, (F.col("_sum") / F.col("n_valid")).cast("double")).alias("avg_mean"),
+        F.when(F.col("n_valid") > 0, F.col("_sum").cast("double") / F.col("n_valid")).alias("avg_mean"),
         "max_max",
     )
 
@@ -270,7 +270,7 @@ def seven_day_max_average(rd: DataFrame, unit: str = "F") -> DataFrame:
         *DAY_KEYS, "daily_max",
         F.count(F.lit(1)).over(w).cast("int").alias("n_days7"),
         F.when(F.count("daily_max").over(w) == 7,
-               (F.sum(exact("daily_max")).over(w) / 7).cast("double")).alias("avg7"),
+               F.sum(exact("daily_max")).over(w).cast("double") / 7).alias("avg7"),
     )
 
 
