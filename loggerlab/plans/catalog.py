@@ -16,9 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loggerlab.operators import daily, inventory, labels, quality, series, thermal
+from loggerlab.plans import files, season
 from loggerlab.plans.output import written
-from loggerlab.session import run_dir
+from loggerlab.session import job_dir, run_dir
 from loggerlab.sources import csv_io, tables, uploads
+from loggerlab.streaming import readings as stream_readings
+from loggerlab.streaming import uploads as stream_uploads
+
+# Part of every state folder name; changes when the layout of state changes.
+STATE_VERSION = "1"
 
 
 # ---------------------------------------------------------------- defaults
@@ -331,3 +337,81 @@ def export_year_archive(spark: SparkSession, folder: str, year: int | None = Non
 def export_inventory_csv(spark: SparkSession, folder: str) -> DataFrame:
     path = os.path.join(run_dir(spark, "inventory_csv"), "files")
     return csv_io.export_inventory_csv(tables.deployments(spark, folder), path)
+
+
+# ------------------------------------------------------------ season jobs
+def _state(spark: SparkSession, job: str, folder: str, *params) -> str:
+    """The job's state folder for these inputs: a rerun finds its progress."""
+    return job_dir(spark, job, files.signature(os.path.abspath(folder), *params, STATE_VERSION))
+
+
+def merge_season_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored readings plus the season's latest uploads, keyed by source file."""
+    return season.merge_season_readings_job(
+        spark, tables.readings(spark, folder), tables.upload_lines(spark, folder),
+        _state(spark, "merge_season_readings", folder))
+
+
+def merge_season_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored inventory with the uploaded seasons replaced."""
+    return season.merge_season_inventory_job(
+        spark, tables.deployments(spark, folder), tables.upload_lines(spark, folder),
+        _state(spark, "merge_season_inventory", folder))
+
+
+def season_refresh(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """The end-of-season rebuild; returns the new station summaries."""
+    return season.season_refresh_job(
+        spark, tables.readings(spark, folder), tables.deployments(spark, folder),
+        tables.upload_lines(spark, folder), _state(spark, "season_refresh", folder, unit), unit)
+
+
+# -------------------------------------------------------------- streaming
+def _stream(spark: SparkSession, name: str, folder: str, params, run, current) -> DataFrame:
+    state = _state(spark, name, folder, *params)
+    run(state).awaitTermination()
+    return current(spark, state)
+
+
+def stream_daily_stats(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    src = tables.table_path(folder, "readings")
+    return _stream(spark, "stream_daily_stats", folder, [unit],
+                   lambda st: stream_readings.run_daily_stats(spark, src, st, unit),
+                   stream_readings.current_daily_stats)
+
+
+def stream_station_summaries(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    src = tables.table_path(folder, "readings")
+    return _stream(spark, "stream_station_summaries", folder, [unit],
+                   lambda st: stream_readings.run_station_summaries(spark, src, st, unit),
+                   stream_readings.current_station_summaries)
+
+
+def stream_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
+    src = tables.table_path(folder, "readings")
+    return _stream(spark, "stream_latest_reading", folder, [],
+                   lambda st: stream_readings.run_latest_reading(spark, src, st),
+                   stream_readings.current_latest_reading)
+
+
+def stream_band_hours(spark: SparkSession, folder: str, scheme: str = "btrout",
+                      unit: str = "F") -> DataFrame:
+    src = tables.table_path(folder, "readings")
+    return _stream(spark, "stream_band_hours", folder, [scheme, unit],
+                   lambda st: stream_readings.run_band_hours(spark, src, st, scheme, unit),
+                   stream_readings.current_band_hours)
+
+
+def stream_heat_alerts(spark: SparkSession, folder: str, unit: str = "F",
+                       limit: float | None = None) -> DataFrame:
+    src = tables.table_path(folder, "readings")
+    return _stream(spark, "stream_heat_alerts", folder, [unit, limit],
+                   lambda st: stream_readings.run_heat_alerts(spark, src, st, unit, limit),
+                   stream_readings.current_heat_alerts)
+
+
+def stream_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    src = tables.table_path(folder, "upload_lines")
+    return _stream(spark, "stream_upload_ingest", folder, [],
+                   lambda st: stream_uploads.run_upload_ingest(spark, src, st),
+                   stream_uploads.current_uploads)

@@ -17,7 +17,7 @@ def write_parquet(df: DataFrame, path: str, partition_by=(), sort_by=()) -> None
     w = df
     if sort_by:
         w = w.sortWithinPartitions(*partition_by, *sort_by)
-    writer = w.write.mode("overwrite")
+    writer = w.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
