@@ -415,3 +415,57 @@ def stream_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _stream(spark, "stream_upload_ingest", folder, [],
                    lambda st: stream_uploads.run_upload_ingest(spark, src, st),
                    stream_uploads.current_uploads)
+
+
+# ------------------------------------------------------------------ sites
+def colocated_station_groups(spark: SparkSession, folder: str, radius_km: float = 1.0) -> DataFrame:
+    from loggerlab.operators import sites
+
+    return sites.colocated_station_groups(tables.deployments(spark, folder), radius_km)
+
+
+# ------------------------------------------------------ models and regimes
+def air_exposure_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the exposure model, record its held-out balanced accuracy
+    (trained on even station ids, scored on odd ones), save the model
+    trained on all labels and write the scores of every reading."""
+    import logging
+
+    from loggerlab.operators import exposure
+
+    root = run_dir(spark, "air_exposure_model")
+    rd = tables.readings(spark, folder)
+    labels_df = tables.exposure_labels(spark, folder)
+    feats = written(exposure.exposure_features(rd), "exposure_features",
+                    path=os.path.join(root, "features"))
+    acc, tpr, tnr = exposure.held_out_accuracy(feats, labels_df)
+    spark.createDataFrame(
+        [(float(acc), float(tpr), float(tnr))],
+        "balanced_accuracy double, true_positive_rate double, true_negative_rate double",
+    ).write.parquet(os.path.join(root, "held_out_metrics"))
+    logging.getLogger("loggerlab").info("held-out balanced accuracy %.4f", acc)
+    model = exposure.train(exposure.labelled(feats, labels_df))
+    model.write().save(os.path.join(root, "model"))
+    return written(exposure.score(model, feats), "exposure_scores",
+                   path=os.path.join(root, "scores"))
+
+
+def water_only_summaries(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """Station summaries after removing readings the exposure model marks as
+    air, with how many readings were removed."""
+    rd = tables.readings(spark, folder)
+    scores = air_exposure_model(spark, folder)
+    air = scores.where(F.col("exposed_pred")).select("reading_id")
+    water = rd.join(air, "reading_id", "left_anti")
+    summ = daily.station_summary(daily.daily_stats(water, unit))
+    removed = rd.join(air, "reading_id", "left_semi").groupBy("year", "station_id").agg(
+        F.count(F.lit(1)).alias("n_air_removed"))
+    out = summ.join(removed, ["year", "station_id"], "left").withColumn(
+        "n_air_removed", F.coalesce(F.col("n_air_removed"), F.lit(0)).cast("bigint"))
+    return written(out, "water_only_summaries")
+
+
+def thermal_regime_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    from loggerlab.operators import regimes
+
+    return regimes.thermal_regime_clusters(tables.readings(spark, folder), k)
