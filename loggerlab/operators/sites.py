@@ -50,14 +50,13 @@ def _xyz(lat, lon):
     return r * F.cos(p) * F.cos(l), r * F.cos(p) * F.sin(l), r * F.sin(p)
 
 
-def colocated_station_groups(inv: DataFrame, radius_km: float = 1.0) -> DataFrame:
-    """(station_id, group_id, group_size) for every positioned station;
-    group_id is the smallest station_id of its group."""
+def links(pos: DataFrame, radius_km: float = 1.0) -> DataFrame:
+    """Edges (src, dst) whose components are the groups: stars inside grid
+    cells and exactly tested pairs across nearby cells."""
     if radius_km < 0:
         raise ValueError("radius_km must be >= 0")
     chord = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
     side = max(chord / math.sqrt(3) * (1 - 1e-9), 1e-9)
-    pos = station_positions(inv)
     x, y, z = _xyz(F.col("lat"), F.col("lon"))
     cells = pos.select(
         "station_id", "lat", "lon",
@@ -80,7 +79,14 @@ def colocated_station_groups(inv: DataFrame, radius_km: float = 1.0) -> DataFram
     across = probes.join(cells, ["cx", "cy", "cz"]).where(
         haversine_km("slat", "slon", "lat", "lon") <= F.lit(radius_km)
     ).select("src", F.col("station_id").alias("dst"))
-    comp = connected_components(pos.select(F.col("station_id").alias("id")), star.unionByName(across))
+    return star.unionByName(across)
+
+
+def colocated_station_groups(inv: DataFrame, radius_km: float = 1.0) -> DataFrame:
+    """(station_id, group_id, group_size) for every positioned station;
+    group_id is the smallest station_id of its group."""
+    pos = station_positions(inv)
+    comp = connected_components(pos.select(F.col("station_id").alias("id")), links(pos, radius_km))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "component").select(
         F.col("id").alias("station_id"), F.col("component").alias("group_id"), "group_size")
