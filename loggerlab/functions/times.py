@@ -9,16 +9,29 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_MINUTE = 60_000_000
 
 
-def micros_between(start, end) -> Column:
-    """end - start in microseconds, as a bigint."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e)
+MICROS_PER_DAY = 86_400_000_000
+EPOCH_DATE = "1970-01-01"
 
 
 def epoch_micros(t) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 wall-clock time."""
-    return micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
+    """Microseconds since 1970-01-01 00:00:00 of a wall-clock time, built from
+    its calendar fields. (Timestamp functions that take TIMESTAMP would
+    convert through the session time zone and shift around daylight-saving
+    changes.)"""
+    c = F.col(t) if isinstance(t, str) else t
+    days = F.datediff(F.to_date(c), F.lit(EPOCH_DATE).cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return (
+        days * MICROS_PER_DAY
+        + F.hour(c).cast("bigint") * MICROS_PER_HOUR
+        + F.minute(c).cast("bigint") * MICROS_PER_MINUTE
+        + (seconds * 1_000_000).cast("bigint")
+    )
+
+
+def micros_between(start, end) -> Column:
+    """end - start in microseconds, as a bigint; null if either is null."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def hours_between(start, end) -> Column:

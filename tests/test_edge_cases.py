@@ -125,3 +125,19 @@ def test_markers_wrap_like_greedy_fill(inv):
         name = [x for x in inv.collect() if x.station_id == r.station_id][0].station_name
         assert r.name_wrapped == "\n".join(textwrap.wrap(name.strip(), 40, break_long_words=False))
         assert r.is_selected == (r.station_id == 9)
+
+
+def test_time_differences_ignore_the_session_time_zone(spark):
+    from loggerlab.functions.times import epoch_micros, micros_between
+
+    # Made-up times around a daylight-saving change in Chicago.
+    df = spark.createDataFrame([(T(2021, 3, 14, 1, 30), T(2021, 3, 14, 3, 30, 0, 250))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        r = df.select(micros_between("a", "b").alias("d"), epoch_micros("a").alias("e")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert r.d == 2 * 3_600_000_000 + 250
+    assert r.e == int((T(2021, 3, 14, 1, 30) - T(1970, 1, 1)).total_seconds()) * 1_000_000
