@@ -34,6 +34,11 @@ def reading_order() -> Column:
     return F.struct(F.col("date_time").isNull(), F.col("date_time"), F.col("reading_id"))
 
 
+def noon_timestamp(df: DataFrame, date_col: str = "date", out: str = "date_time") -> DataFrame:
+    """Place each daily row at 12:00:00 of its date (wall-clock time)."""
+    return df.withColumn(out, noon(date_col))
+
+
 def select_unit(rd: DataFrame, unit: str = "F") -> DataFrame:
     """Readings with ``temp`` set to the stored column of the unit (no conversion)."""
     return rd.withColumn("temp", F.col(temp_column(unit)))

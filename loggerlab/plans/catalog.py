@@ -110,6 +110,11 @@ def build_enriched_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return written(out, "enriched_inventory", partition_by=("year",), sort_by=("station_id",))
 
 
+def years_active(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's active years, sorted with repeats, joined by ', '."""
+    return inventory.years_active(tables.deployments(spark, folder))
+
+
 def stations_for_year(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
     y = default_year(spark, folder) if year is None else year
     return inventory.stations_for_year(tables.deployments(spark, folder), y)
@@ -438,13 +443,13 @@ def air_exposure_model(spark: SparkSession, folder: str) -> DataFrame:
     labels_df = tables.exposure_labels(spark, folder)
     feats = written(exposure.exposure_features(rd), "exposure_features",
                     path=os.path.join(root, "features"))
-    acc, tpr, tnr = exposure.held_out_accuracy(feats, labels_df)
+    acc, tpr, tnr = exposure.held_out_accuracy(feats, labels_df, rd)
     spark.createDataFrame(
         [(float(acc), float(tpr), float(tnr))],
         "balanced_accuracy double, true_positive_rate double, true_negative_rate double",
     ).write.parquet(os.path.join(root, "held_out_metrics"))
     logging.getLogger("loggerlab").info("held-out balanced accuracy %.4f", acc)
-    model = exposure.train(exposure.labelled(feats, labels_df))
+    model = exposure.train(exposure.labelled(feats, labels_df, rd))
     model.write().save(os.path.join(root, "model"))
     return written(exposure.score(model, feats), "exposure_scores",
                    path=os.path.join(root, "scores"))
