@@ -106,3 +106,20 @@ def test_inventory_page_past_the_end(spark, root):
 
 def test_daily_counts_sum_to_rows(rd):
     assert daily.daily_stats(rd).agg(F.sum("n")).first()[0] == rd.count()
+
+
+def test_halo_windows_equal_whole_series_windows(rd):
+    from loggerlab.functions.times import epoch_micros
+    from loggerlab.operators.ordering import with_halo
+
+    keys = ["year", "station_id", "logger_sn"]
+    x = rd.where(F.col("date_time").isNotNull()).withColumn(
+        "_sec", (epoch_micros("date_time") / 1_000_000).cast("double"))
+    whole = Window.partitionBy(*keys).orderBy("_sec").rangeBetween(-6 * 3600, 6 * 3600)
+    want = x.select("reading_id", F.max("temp_c").over(whole).alias("m"), F.count("temp_c").over(whole).alias("n"))
+    h = with_halo(x, "_sec", 86_400, 6 * 3600)
+    part = Window.partitionBy(*keys, "_bucket").orderBy("_sec").rangeBetween(-6 * 3600, 6 * 3600)
+    got = h.select("reading_id", "_core", F.max("temp_c").over(part).alias("m"),
+                   F.count("temp_c").over(part).alias("n")).where("_core").drop("_core")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
