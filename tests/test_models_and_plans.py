@@ -80,3 +80,30 @@ def test_station_links_use_equi_joins(spark, root):
     inv = tables.deployments(spark, os.path.join(root, "sf0.001"))
     plan = _plan(sites.links(sites.station_positions(inv), 1.0))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+BATCH_JOBS = [
+    "build_station_summaries", "summary_long", "chart_series", "monthly_stats", "county_daily_stats",
+    "seven_day_max_average", "deployment_calendar", "approx_daily_median", "approx_temp_quantiles",
+    "approx_distinct_stations", "years_active", "stations_for_year", "station_lookup",
+    "carry_over_stations", "stations_with_data", "station_bounds", "year_counts", "inventory_counts",
+    "latest_year", "station_options", "random_station", "inventory_page", "stringify_inventory",
+    "filter_inventory", "search_inventory", "station_titles", "station_markers", "station_info_long",
+    "download_manifest", "inventory_duplicates", "name_variants", "station_series", "series_between",
+    "c_to_f", "f_to_c", "band_readings", "band_hours", "unit_band_disagreement",
+    "unit_mismatch_readings", "thermal_class", "thermal_class_counts", "thermal_class_changes",
+    "exceedance_days", "repeated_readings", "orphan_readings", "reading_gaps", "deployment_coverage",
+    "late_readings", "location_drift", "label_consensus",
+]
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_plans_have_no_cartesian_products_or_row_udfs(spark, root, name):
+    from loggerlab.plans import catalog
+
+    df = getattr(catalog, name)(spark, os.path.join(root, "sf0.001"))
+    plan = _plan(df)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert "BatchEvalPython" not in plan
+    if name != "name_variants":
+        assert "ArrowEvalPython" not in plan
