@@ -190,8 +190,7 @@ def chart_series(rd: DataFrame, unit: str = "F") -> DataFrame:
         "date_time",
         F.col(temp_column(unit)).alias("value"),
     )
-    daily = daily_stats(rd.select(*DAY_KEYS, "date_time", "reading_id", temp_column(unit),
-                                  "latitude", "longitude"), unit)
+    daily = noon_timestamp(guarded_daily(rd, unit))
     stats = F.array(
         F.struct(F.lit("Daily Min").alias("series"), F.col("min_temp").alias("value")),
         F.struct(F.lit("Daily Max").alias("series"), F.col("max_temp").alias("value")),
