@@ -5,7 +5,9 @@ Every step is a resumable stage (see ``loggerlab.plans.files.stage``)
 under a state folder named for the job's inputs: a rerun after a stop
 reuses the finished steps and redoes the rest, and nothing is written
 twice. The merge is keyed by source file: stored rows that came from a file
-being loaded again are replaced by that file's latest upload.
+being loaded again are replaced by that file's latest upload. Only the
+seasons the uploads touch are rewritten; every other season is served from
+the stored table as it is, so a refresh writes one season, not the history.
 """
 
 from __future__ import annotations
@@ -51,15 +53,34 @@ def staged_uploads(rd: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_source(rd: DataFrame) -> DataFrame:
+    return rd if "source_file" in rd.columns else rd.withColumn("source_file", F.lit(None).cast("string"))
+
+
 def merged_readings(rd: DataFrame, staged: DataFrame) -> DataFrame:
     """Stored rows (minus rows from files loaded again) and the staged rows."""
-    stored = rd if "source_file" in rd.columns else rd.withColumn(
-        "source_file", F.lit(None).cast("string"))
+    stored = _with_source(rd)
     replaced = staged.select(F.col("source_file").alias("_f")).distinct()
     kept = stored.join(replaced, stored["source_file"] == replaced["_f"], "left_anti")
     return kept.select(*MERGED_COLUMNS).unionByName(staged.select(*MERGED_COLUMNS))
 
 
+def touched_years(rd: DataFrame, staged: DataFrame) -> list:
+    """Seasons whose rows change: those of the loaded rows, and those of
+    stored rows that came from a file being loaded again."""
+    years = staged.select("year")
+    if "source_file" in rd.columns:
+        files_in = staged.select(F.col("source_file").alias("_f")).distinct()
+        years = years.unionByName(rd.join(files_in, rd["source_file"] == files_in["_f"], "left_semi").select("year"))
+    return sorted({r[0] for r in years.distinct().collect()}, key=lambda y: (y is None, y))
+
+
+def _in_years(years: list):
+    known = [y for y in years if y is not None]
+    cond = F.col("year").isin(*known) if known else F.lit(False)
+    return cond | F.col("year").isNull() if None in years else cond
+
+
 def _latest_ids(lines: DataFrame) -> str:
     """The set of latest data-file uploads, as part of a state name."""
     ids = [r[0] for r in uploads.latest_uploads(lines, uploads.DATA_FILE_MARK).collect()]
@@ -77,11 +98,17 @@ def merge_season_readings_job(spark: SparkSession, rd: DataFrame, lines: DataFra
         spark, os.path.join(root, "merged_uploads"),
         lambda: staged.groupBy("upload_id", "source_file").agg(F.count(F.lit(1)).alias("n_rows")),
     )
-    return files.stage(
+    # Only the touched seasons are rewritten; the others are read from the
+    # stored table as they are (a year filter prunes its folders).
+    years = touched_years(rd, staged)
+    inside = _in_years(years)
+    rewritten = files.stage(
         spark, os.path.join(root, "readings"),
-        lambda: merged_readings(rd, staged),
+        lambda: merged_readings(rd.where(inside), staged),
         write=lambda df, p: df.write.partitionBy("year").parquet(p),
     ).select(*MERGED_COLUMNS)
+    untouched = _with_source(rd).where(~F.coalesce(inside, F.lit(False)))
+    return untouched.select(*MERGED_COLUMNS).unionByName(rewritten)
 
 
 def merge_season_inventory_job(spark: SparkSession, inv: DataFrame, lines: DataFrame,
