@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loggerlab.functions.bands import CLASS_LIMITS, check_unit, temp_column, thermal_class_of
 from loggerlab.operators.daily import guarded_daily
-from loggerlab.operators.series import with_share
 
 SUMMER = (6, 7, 8)
 
@@ -84,6 +83,3 @@ def exceedance_days(rd: DataFrame, unit: str = "F", threshold: float | None = No
         "days_unknown",
     )
 
-
-__all__ = ["thermal_class", "thermal_class_counts", "thermal_class_changes", "exceedance_days",
-           "with_share"]

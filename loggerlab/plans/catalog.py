@@ -10,12 +10,13 @@ aggregate.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loggerlab.operators import daily, inventory, labels, quality, series, thermal
+from loggerlab.operators import daily, exposure, inventory, labels, quality, regimes, series, sites, thermal
 from loggerlab.plans import files, season
 from loggerlab.plans.output import written
 from loggerlab.session import job_dir, run_dir
@@ -66,40 +67,49 @@ def build_station_summaries(spark: SparkSession, folder: str, unit: str = "F") -
 
 
 def summary_long(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """The summary as ten labelled text rows per station-season, temperatures with their unit."""
     summ = daily.station_summary(daily.daily_stats(tables.readings(spark, folder), unit))
     return daily.summary_long(summ, unit)
 
 
 def chart_series(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """Chart data: hourly readings plus daily min, max and mean at noon, as one long table."""
     return daily.chart_series(tables.readings(spark, folder), unit)
 
 
 def monthly_stats(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """Monthly temperature statistics per station-season over the non-null readings."""
     return daily.monthly_stats(tables.readings(spark, folder), unit)
 
 
 def county_daily_stats(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """Per county and date: stations reporting and the mean of their daily means."""
     return daily.county_daily_stats(
         tables.readings(spark, folder), tables.deployments(spark, folder), unit)
 
 
 def seven_day_max_average(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """Seven-day average of the daily maximum per station-season and day."""
     return daily.seven_day_max_average(tables.readings(spark, folder), unit)
 
 
 def deployment_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Every calendar date of each station-season, with and without data."""
     return daily.deployment_calendar(tables.readings(spark, folder))
 
 
 def approx_daily_median(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """Approximate median temperature per station-day from quantile sketches."""
     return daily.approx_daily_median(tables.readings(spark, folder), unit)
 
 
 def approx_temp_quantiles(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles per station-season."""
     return daily.approx_temp_quantiles(tables.readings(spark, folder), unit)
 
 
 def approx_distinct_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct stations and loggers per season, exact reading count."""
     return daily.approx_distinct_stations(tables.readings(spark, folder))
 
 
@@ -116,12 +126,14 @@ def years_active(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stations_for_year(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    """The enriched inventory of a season (default: the latest)."""
     y = default_year(spark, folder) if year is None else year
     return inventory.stations_for_year(tables.deployments(spark, folder), y)
 
 
 def station_lookup(spark: SparkSession, folder: str, year: int | None = None,
                    station_id: int | None = None) -> DataFrame:
+    """The enriched inventory rows of one station-season (default: the latest season's first station)."""
     y = default_year(spark, folder) if year is None else year
     s = default_station(spark, folder, y) if station_id is None else station_id
     return inventory.station_lookup(tables.deployments(spark, folder), y, s)
@@ -139,79 +151,96 @@ def carry_over_stations(spark: SparkSession, folder: str, from_year: int | None
 
 
 def stations_with_data(spark: SparkSession, folder: str, present: bool = True) -> DataFrame:
+    """Inventory rows that have readings (or, with present=False, none)."""
     return inventory.stations_with_data(
         tables.deployments(spark, folder), tables.readings(spark, folder), present)
 
 
 def station_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """The map extent of the inventory; a null anywhere nulls that column's bounds."""
     return inventory.station_bounds(tables.deployments(spark, folder))
 
 
 def year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season: inventory rows and readings, as the download captions state."""
     return inventory.year_counts(tables.deployments(spark, folder), tables.readings(spark, folder))
 
 
 def inventory_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Loggers, distinct stations and distinct seasons of the inventory."""
     return inventory.inventory_counts(tables.deployments(spark, folder))
 
 
 def latest_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The most recent season of the inventory."""
     return inventory.latest_year(tables.deployments(spark, folder))
 
 
 def station_options(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    """The station picker of a season: labels positioned by station id."""
     y = default_year(spark, folder) if year is None else year
     return inventory.station_options(tables.deployments(spark, folder), y)
 
 
 def random_station(spark: SparkSession, folder: str, year: int | None = None,
                    seed: int = 0) -> DataFrame:
+    """A seeded random station of a season (default: the latest)."""
     return inventory.random_station(tables.deployments(spark, folder), year, seed)
 
 
 def inventory_page(spark: SparkSession, folder: str, order_by: str = "station_name",
                    page: int = 1, size: int = 10) -> DataFrame:
+    """One sorted page of the inventory list (default: page 2 of 10 rows by name)."""
     return inventory.inventory_page(tables.deployments(spark, folder), order_by, page, size)
 
 
 def stringify_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The inventory with every number as display text."""
     return inventory.stringify_numeric(tables.deployments(spark, folder))
 
 
 def filter_inventory(spark: SparkSession, folder: str, filters=None) -> DataFrame:
+    """Per-column case-insensitive text filters over the inventory text."""
     f = {"station_name": "creek", "county": "county"} if filters is None else filters
     return inventory.filter_inventory(tables.deployments(spark, folder), f)
 
 
 def search_inventory(spark: SparkSession, folder: str, text: str = "creek 44") -> DataFrame:
+    """Free-text search: every term must occur in some column of the row."""
     return inventory.search_inventory(tables.deployments(spark, folder), text)
 
 
 def station_titles(spark: SparkSession, folder: str, width: int = 80) -> DataFrame:
+    """Chart titles: picker labels cut to a width with '...'."""
     return inventory.station_titles(tables.deployments(spark, folder), width)
 
 
 def station_markers(spark: SparkSession, folder: str, year: int | None = None,
                     selected: int | None = None) -> DataFrame:
+    """The map's points of a season with wrapped and shortened names."""
     y = default_year(spark, folder) if year is None else year
     s = default_station(spark, folder, y) if selected is None else selected
     return inventory.station_markers(tables.deployments(spark, folder), y, s)
 
 
 def station_info_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Each enriched inventory row as nine name/value text rows."""
     return inventory.station_info_long(tables.deployments(spark, folder))
 
 
 def download_manifest(spark: SparkSession, folder: str, prefix: str = "wav") -> DataFrame:
+    """Every download offered, with file name and caption."""
     return inventory.download_manifest(
         tables.deployments(spark, folder), tables.readings(spark, folder), prefix)
 
 
 def inventory_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Station-seasons listed more than once: exact repeats or conflicts."""
     return inventory.inventory_duplicates(tables.deployments(spark, folder))
 
 
 def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations whose name is spelled differently across rows."""
     return inventory.name_variants(tables.deployments(spark, folder))
 
 
@@ -233,50 +262,61 @@ def series_between(spark: SparkSession, folder: str, start=None, end=None) -> Da
 
 
 def c_to_f(spark: SparkSession, folder: str, digits: int = 1) -> DataFrame:
+    """Fahrenheit computed from stored Celsius, beside the stored value."""
     return series.c_to_f(tables.readings(spark, folder), digits)
 
 
 def f_to_c(spark: SparkSession, folder: str, digits: int = 1) -> DataFrame:
+    """Celsius computed from stored Fahrenheit, beside the stored value."""
     return series.f_to_c(tables.readings(spark, folder), digits)
 
 
 def band_readings(spark: SparkSession, folder: str, scheme: str = "btrout",
                   unit: str = "F") -> DataFrame:
+    """Every reading labelled with its temperature band (scheme and unit)."""
     return series.band_readings(tables.readings(spark, folder), scheme, unit)
 
 
 def band_hours(spark: SparkSession, folder: str, scheme: str = "btrout", unit: str = "F") -> DataFrame:
+    """Readings per band and their share of each station-season."""
     return series.band_hours(tables.readings(spark, folder), scheme, unit)
 
 
 def unit_band_disagreement(spark: SparkSession, folder: str, scheme: str = "btrout") -> DataFrame:
+    """Readings whose band differs between Fahrenheit and Celsius."""
     return series.unit_band_disagreement(tables.readings(spark, folder), scheme)
 
 
 def unit_mismatch_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings whose stored units disagree or lack one unit."""
     return series.unit_mismatch_readings(tables.readings(spark, folder))
 
 
 # ----------------------------------------------------------------- thermal
 def thermal_class(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """Coldwater / coolwater / warmwater per station-season from the summer maximum."""
     return thermal.thermal_class(tables.readings(spark, folder), unit)
 
 
 def thermal_class_counts(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """Station-seasons per thermal class and season, with shares."""
     return thermal.thermal_class_counts(tables.readings(spark, folder), unit)
 
 
 def thermal_class_changes(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """Each station-season's class beside the station's previous season."""
     return thermal.thermal_class_changes(tables.readings(spark, folder), unit)
 
 
 def exceedance_days(spark: SparkSession, folder: str, unit: str = "F",
                     threshold: float | None = None) -> DataFrame:
+    """Days over the brook-trout limit and the longest run of them."""
     return thermal.exceedance_days(tables.readings(spark, folder), unit, threshold)
 
 
 # ----------------------------------------------------------------- quality
 def repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings stored more than once (equal apart from reading_id)."""
     return quality.repeated_readings(tables.readings(spark, folder))
 
 
@@ -287,26 +327,32 @@ def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Station-seasons with readings but no inventory row."""
     return quality.orphan_readings(tables.readings(spark, folder), tables.deployments(spark, folder))
 
 
 def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps longer than 1.5 recording intervals in each logger's record."""
     return quality.reading_gaps(tables.readings(spark, folder))
 
 
 def deployment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Span, counts and longest gap of each logger deployment."""
     return quality.deployment_coverage(tables.readings(spark, folder))
 
 
 def late_readings(spark: SparkSession, folder: str, allowed_hours: float = 24) -> DataFrame:
+    """Readings that arrived older than what their logger had delivered."""
     return quality.late_readings(tables.readings(spark, folder), allowed_hours)
 
 
 def location_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory coordinates against where the readings place the logger."""
     return quality.location_drift(tables.readings(spark, folder), tables.deployments(spark, folder))
 
 
 def label_consensus(spark: SparkSession, folder: str) -> DataFrame:
+    """One exposure label per reading from its latest review, with disagreements."""
     return labels.label_consensus(tables.exposure_labels(spark, folder))
 
 
@@ -318,11 +364,13 @@ def load_reading_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_inventory_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed inventory rows of the season's latest uploads, written."""
     out = uploads.load_inventory_uploads(tables.upload_lines(spark, folder))
     return written(out, "inventory_uploads")
 
 
 def quarantine_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected upload lines with reason and first bad column, written."""
     out = uploads.quarantine_upload_lines(tables.upload_lines(spark, folder))
     return written(out, "quarantine")
 
@@ -330,16 +378,19 @@ def quarantine_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- exports
 def export_station_csv(spark: SparkSession, folder: str, year: int | None = None,
                        station_id: int | None = None) -> DataFrame:
+    """CSV download folders per station-season in time order; returns rows with file_order."""
     path = os.path.join(run_dir(spark, "station_csv"), "files")
     return csv_io.export_station_csv(tables.readings(spark, folder), path, year, station_id)
 
 
 def export_year_archive(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    """Gzip CSV download folders per season; returns the exported rows."""
     path = os.path.join(run_dir(spark, "year_archive"), "files")
     return csv_io.export_year_archive(tables.readings(spark, folder), path, year)
 
 
 def export_inventory_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw inventory as a CSV download; returns the rows written."""
     path = os.path.join(run_dir(spark, "inventory_csv"), "files")
     return csv_io.export_inventory_csv(tables.deployments(spark, folder), path)
 
@@ -379,6 +430,7 @@ def _stream(spark: SparkSession, name: str, folder: str, params, run, current) -
 
 
 def stream_daily_stats(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """Daily statistics kept current by a streaming job over the readings."""
     src = tables.table_path(folder, "readings")
     return _stream(spark, "stream_daily_stats", folder, [unit],
                    lambda st: stream_readings.run_daily_stats(spark, src, st, unit),
@@ -386,6 +438,7 @@ def stream_daily_stats(spark: SparkSession, folder: str, unit: str = "F") -> Dat
 
 
 def stream_station_summaries(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """Station summaries kept current by a streaming job."""
     src = tables.table_path(folder, "readings")
     return _stream(spark, "stream_station_summaries", folder, [unit],
                    lambda st: stream_readings.run_station_summaries(spark, src, st, unit),
@@ -393,6 +446,7 @@ def stream_station_summaries(spark: SparkSession, folder: str, unit: str = "F")
 
 
 def stream_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest reading of every logger, kept current by a streaming job."""
     src = tables.table_path(folder, "readings")
     return _stream(spark, "stream_latest_reading", folder, [],
                    lambda st: stream_readings.run_latest_reading(spark, src, st),
@@ -401,6 +455,7 @@ def stream_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_band_hours(spark: SparkSession, folder: str, scheme: str = "btrout",
                       unit: str = "F") -> DataFrame:
+    """Band counts and shares kept current by a streaming job."""
     src = tables.table_path(folder, "readings")
     return _stream(spark, "stream_band_hours", folder, [scheme, unit],
                    lambda st: stream_readings.run_band_hours(spark, src, st, scheme, unit),
@@ -409,6 +464,7 @@ def stream_band_hours(spark: SparkSession, folder: str, scheme: str = "btrout",
 
 def stream_heat_alerts(spark: SparkSession, folder: str, unit: str = "F",
                        limit: float | None = None) -> DataFrame:
+    """First time each station-season exceeded the coolwater limit, streaming."""
     src = tables.table_path(folder, "readings")
     return _stream(spark, "stream_heat_alerts", folder, [unit, limit],
                    lambda st: stream_readings.run_heat_alerts(spark, src, st, unit, limit),
@@ -416,6 +472,7 @@ def stream_heat_alerts(spark: SparkSession, folder: str, unit: str = "F",
 
 
 def stream_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded data files loaded continuously; re-uploads replace earlier rows."""
     src = tables.table_path(folder, "upload_lines")
     return _stream(spark, "stream_upload_ingest", folder, [],
                    lambda st: stream_uploads.run_upload_ingest(spark, src, st),
@@ -424,8 +481,7 @@ def stream_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ sites
 def colocated_station_groups(spark: SparkSession, folder: str, radius_km: float = 1.0) -> DataFrame:
-    from loggerlab.operators import sites
-
+    """Groups of stations linked within a radius, directly or through a chain."""
     return sites.colocated_station_groups(tables.deployments(spark, folder), radius_km)
 
 
@@ -434,10 +490,6 @@ def air_exposure_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train the exposure model, record its held-out balanced accuracy
     (trained on even station ids, scored on odd ones), save the model
     trained on all labels and write the scores of every reading."""
-    import logging
-
-    from loggerlab.operators import exposure
-
     root = run_dir(spark, "air_exposure_model")
     rd = tables.readings(spark, folder)
     labels_df = tables.exposure_labels(spark, folder)
@@ -471,6 +523,5 @@ def water_only_summaries(spark: SparkSession, folder: str, unit: str = "F") -> D
 
 
 def thermal_regime_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
-    from loggerlab.operators import regimes
-
+    """Station-seasons clustered by their summer temperature curves."""
     return regimes.thermal_regime_clusters(tables.readings(spark, folder), k)
