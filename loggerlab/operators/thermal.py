@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loggerlab.functions.bands import CLASS_LIMITS, check_unit, temp_column, thermal_class_of
-from loggerlab.operators.daily import guarded_daily
+from loggerlab.functions.numbers import exact
+from loggerlab.operators.daily import guarded_daily, seven_day_max_average
 
 SUMMER = (6, 7, 8)
 
@@ -83,3 +84,29 @@ def exceedance_days(rd: DataFrame, unit: str = "F", threshold: float | None = No
         "days_unknown",
     )
 
+
+
+def summer_trends(rd: DataFrame, unit: str = "F", months=SUMMER) -> DataFrame:
+    """Per station-season: summer days with a valid daily mean, the mean of
+    those daily means, the maximum seven-day average of daily maxima
+    (MWMT, the usual fish thermal-stress metric) over windows ending in
+    summer, and the change of both from the station's previous season with
+    readings. Windows and lags run over daily rows or seasons only."""
+    g = guarded_daily(rd, unit)
+    summer = F.month("date").isin(*months)
+    means = g.where(summer & F.col("mean_temp").isNotNull()).groupBy("year", "station_id").agg(
+        F.count(F.lit(1)).alias("n_summer_days"),
+        (F.sum(exact("mean_temp")).cast("double") / F.count(F.lit(1))).alias("summer_mean"))
+    weekly = seven_day_max_average(rd, unit).where(summer).groupBy("year", "station_id").agg(
+        F.max("avg7").alias("mwmt"))
+    seasons = rd.select("year", "station_id").distinct()
+    j = seasons.join(means, ["year", "station_id"], "left").join(weekly, ["year", "station_id"], "left")
+    w = Window.partitionBy("station_id").orderBy("year")
+    return j.select(
+        "station_id", "year",
+        F.coalesce(F.col("n_summer_days"), F.lit(0)).cast("bigint").alias("n_summer_days"),
+        "summer_mean", "mwmt",
+        F.lag("year").over(w).alias("prev_year"),
+        (F.col("summer_mean") - F.lag("summer_mean").over(w)).alias("summer_mean_change"),
+        (F.col("mwmt") - F.lag("mwmt").over(w)).alias("mwmt_change"),
+    )

@@ -314,6 +314,12 @@ def exceedance_days(spark: SparkSession, folder: str, unit: str = "F",
     return thermal.exceedance_days(tables.readings(spark, folder), unit, threshold)
 
 
+def summer_trends(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """Summer mean and maximum seven-day average of daily maxima per
+    station-season, with the change from the station's previous season."""
+    return thermal.summer_trends(tables.readings(spark, folder), unit)
+
+
 # ----------------------------------------------------------------- quality
 def repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings stored more than once (equal apart from reading_id)."""

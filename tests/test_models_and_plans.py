@@ -92,7 +92,7 @@ BATCH_JOBS = [
     "download_manifest", "inventory_duplicates", "name_variants", "station_series", "series_between",
     "c_to_f", "f_to_c", "band_readings", "band_hours", "unit_band_disagreement",
     "unit_mismatch_readings", "thermal_class", "thermal_class_counts", "thermal_class_changes",
-    "exceedance_days", "repeated_readings", "orphan_readings", "reading_gaps", "deployment_coverage",
+    "exceedance_days", "summer_trends", "repeated_readings", "orphan_readings", "reading_gaps", "deployment_coverage",
     "late_readings", "location_drift", "label_consensus",
 ]
 
