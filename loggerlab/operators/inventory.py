@@ -19,6 +19,8 @@ from loggerlab.functions.text import cut_with_ellipsis, normalize_name, station_
 from loggerlab.operators.ordering import ordered_position
 
 PAGE_SIZES = (5, 10, 25, 100)
+# Station ids are numbered within ranges of this many ids.
+ID_RANGE = 4096
 
 
 def years_active(inv: DataFrame) -> DataFrame:
@@ -147,7 +149,9 @@ def station_options(inv: DataFrame, year: int) -> DataFrame:
     rows = inv.where(F.col("year") == F.lit(year)).select(
         station_label().alias("label"), "station_id"
     )
-    out = ordered_position(rows, ["station_id"])
+    # Two levels: ranges of ids, then ids, so no window holds all stations.
+    ranges = F.floor(F.col("station_id") / F.lit(ID_RANGE))
+    out = ordered_position(rows, ["station_id"], buckets=[ranges, F.col("station_id")], levels=[1, 1])
     return out.select("position", "label", "station_id")
 
 

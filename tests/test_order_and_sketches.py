@@ -123,3 +123,14 @@ def test_halo_windows_equal_whole_series_windows(rd):
                    F.count("temp_c").over(part).alias("n")).where("_core").drop("_core")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_nested_levels_equal_one_level(rd):
+    one = ordered_position(rd, time_order(), ["year", "station_id"], "p", time_buckets())
+    hour = F.date_trunc("hour", F.col("date_time"))
+    nested = ordered_position(
+        rd, time_order(), ["year", "station_id"], "p",
+        buckets=[F.col("date_time").isNull(), F.to_date("date_time"), hour,
+                 F.when(F.col("date_time").isNull(), F.floor(F.col("reading_id") / 1024))],
+        levels=[1, 1, 2])
+    assert nested.select("reading_id", "p").exceptAll(one.select("reading_id", "p")).count() == 0
