@@ -26,6 +26,7 @@ from loggerlab.streaming import uploads as stream_uploads
 
 # Part of every state folder name; changes when the layout of state changes.
 STATE_VERSION = "2"
+STATE_NAMESPACE_KEY = "spark.loggerlab.stateNamespace"
 
 
 # ---------------------------------------------------------------- defaults
@@ -403,8 +404,11 @@ def export_inventory_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ season jobs
 def _state(spark: SparkSession, job: str, folder: str, *params) -> str:
-    """The job's state folder for these inputs: a rerun finds its progress."""
-    return job_dir(spark, job, files.signature(os.path.abspath(folder), *params, STATE_VERSION))
+    """The job's state folder for these inputs: a rerun finds its progress.
+    The optional setting ``spark.loggerlab.stateNamespace`` keeps the state
+    of separate environments (or separate timing runs) apart."""
+    namespace = spark.conf.get(STATE_NAMESPACE_KEY, "")
+    return job_dir(spark, job, files.signature(os.path.abspath(folder), *params, STATE_VERSION, namespace))
 
 
 def merge_season_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,10 +88,10 @@ def _latest_ids(lines: DataFrame) -> str:
 
 
 def merge_season_readings_job(spark: SparkSession, rd: DataFrame, lines: DataFrame,
-                              state: str) -> DataFrame:
+                              state: str, uploads_key: str | None = None) -> DataFrame:
     """Stage the uploads, record them, then write the merged readings
     partitioned by year. Returns the merged table."""
-    key = files.signature(_latest_ids(lines))
+    key = files.signature(uploads_key or _latest_ids(lines))
     root = os.path.join(state, key)
     staged = files.stage(spark, os.path.join(root, "staged"), lambda: staged_uploads(rd, lines))
     files.stage(
@@ -112,8 +112,8 @@ def merge_season_readings_job(spark: SparkSession, rd: DataFrame, lines: DataFra
 
 
 def merge_season_inventory_job(spark: SparkSession, inv: DataFrame, lines: DataFrame,
-                               state: str) -> DataFrame:
-    key = files.signature(_latest_ids(lines), "inventory")
+                               state: str, uploads_key: str | None = None) -> DataFrame:
+    key = files.signature(uploads_key or _latest_ids(lines), "inventory")
     return files.stage(
         spark, os.path.join(state, key, "inventory"), lambda: merge_inventory(inv, lines)
     ).select(*DEPLOYMENT_COLUMNS)
@@ -124,11 +124,11 @@ def season_refresh_job(spark: SparkSession, rd: DataFrame, inv: DataFrame, lines
     """Quarantine bad lines, merge readings and inventory, rebuild the
     enriched inventory, daily statistics and summaries, and rewrite the CSV
     archives of the seasons the uploads touch. Returns the summaries."""
-    key = files.signature(_latest_ids(lines), unit)
-    root = os.path.join(state, key)
+    ids = _latest_ids(lines)
+    root = os.path.join(state, files.signature(ids, unit))
     files.stage(spark, os.path.join(root, "quarantine"), lambda: uploads.quarantine_upload_lines(lines))
-    merged = merge_season_readings_job(spark, rd, lines, os.path.join(root, "merge"))
-    merged_inv = merge_season_inventory_job(spark, inv, lines, os.path.join(root, "merge"))
+    merged = merge_season_readings_job(spark, rd, lines, os.path.join(root, "merge"), ids)
+    merged_inv = merge_season_inventory_job(spark, inv, lines, os.path.join(root, "merge"), ids)
     files.stage(spark, os.path.join(root, "enriched_inventory"),
                 lambda: inventory.enrich_inventory(merged_inv))
     day = files.stage(
@@ -138,10 +138,10 @@ def season_refresh_job(spark: SparkSession, rd: DataFrame, inv: DataFrame, lines
     )
     summaries = files.stage(
         spark, os.path.join(root, "summaries"), lambda: daily.station_summary(day))
-    touched = merged.where(F.col("source_file").isNotNull()).select("year").distinct()
+    seasons = merged.where(F.col("source_file").isNotNull()).select("year").distinct()
     files.stage(
         spark, os.path.join(root, "archives"),
-        lambda: merged.join(touched, "year", "left_semi").select(*READINGS_COLUMNS),
+        lambda: merged.join(seasons, "year", "left_semi").select(*READINGS_COLUMNS),
         write=lambda df, p: csv_io.export_year_archive(df, p),
         read=lambda p: csv_io.read_readings_export(spark, p),
     )
