@@ -190,8 +190,8 @@ def random_station(spark: SparkSession, folder: str, year: int | None = None,
 
 
 def inventory_page(spark: SparkSession, folder: str, order_by: str = "station_name",
-                   page: int = 1, size: int = 10) -> DataFrame:
-    """One sorted page of the inventory list (default: page 2 of 10 rows by name)."""
+                   page: int = 0, size: int = 5) -> DataFrame:
+    """One sorted page of the inventory list (default: the first 5 rows by name)."""
     return inventory.inventory_page(tables.deployments(spark, folder), order_by, page, size)
 
 
