@@ -80,3 +80,22 @@ def test_enrichment_keeps_rows(spark, root):
     inv = tables.deployments(spark, os.path.join(root, "odd"))
     assert inventory.enrich_inventory(inv).count() == inv.count()
     assert inventory.station_info_long(inv).count() == 9 * inv.count()
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, root):
+    import os
+
+    from loggerlab.operators import quality
+    from loggerlab.sources import tables
+
+    rd = tables.readings(spark, os.path.join(root, "odd"))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    got = {}
+    try:
+        for tz in ("UTC", "America/Chicago"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got[tz] = [sorted(map(str, f(rd).collect())) for f in
+                       (quality.reading_gaps, quality.late_readings, quality.deployment_coverage)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got["UTC"] == got["America/Chicago"]
