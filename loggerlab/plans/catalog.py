@@ -25,7 +25,7 @@ from loggerlab.streaming import readings as stream_readings
 from loggerlab.streaming import uploads as stream_uploads
 
 # Part of every state folder name; changes when the layout of state changes.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 STATE_NAMESPACE_KEY = "spark.loggerlab.stateNamespace"
 
 
