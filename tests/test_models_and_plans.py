@@ -1,5 +1,6 @@
 """Exposure model output, regimes, station groups, and plan shape."""
 
+import math
 import os
 
 import pytest
@@ -36,7 +37,7 @@ def test_regimes_are_ranked(spark, root):
 
 def test_station_groups_equal_brute_force(spark, root):
     inv = tables.deployments(spark, os.path.join(root, "odd"))
-    for radius in (1.0, 25.0):
+    for radius in (0.5, 1.0, 5.0, 25.0, 120.0):
         got = {r.station_id: (r.group_id, r.group_size)
                for r in sites.colocated_station_groups(inv, radius).collect()}
         pos = sites.station_positions(inv).collect()
@@ -107,3 +108,43 @@ def test_plans_have_no_cartesian_products_or_row_udfs(spark, root, name):
     assert "BatchEvalPython" not in plan
     if name != "name_variants":
         assert "ArrowEvalPython" not in plan
+
+
+def test_station_groups_in_a_crowded_area(spark):
+    import random
+
+    from loggerlab.sources.tables import DEPLOYMENTS_SCHEMA
+
+    # Made-up stations: a few hundred within a few kilometres, some on one spot.
+    rnd = random.Random(3)
+    rows = []
+    for i in range(300):
+        lat = 44.0 + rnd.uniform(-0.03, 0.03) * (0.1 if i % 5 == 0 else 1)
+        lon = -89.0 + rnd.uniform(-0.04, 0.04)
+        rows.append((2021, 1000 + i, f"S{i}", round(lat, 6), round(lon, 6), None, None, None))
+    rows += [(2021, 2000 + i, "Same spot", 44.01, -89.01, None, None, None) for i in range(20)]
+    inv = spark.createDataFrame(rows, DEPLOYMENTS_SCHEMA)
+    pos = [(r[1], r[3], r[4]) for r in rows]
+    for radius in (0.3, 1.0):
+        got = {r.station_id: (r.group_id, r.group_size)
+               for r in sites.colocated_station_groups(inv, radius).collect()}
+        parent = {p[0]: p[0] for p in pos}
+
+        def find(x):
+            while parent[x] != x:
+                x = parent[x]
+            return x
+
+        for i, (a, alat, alon) in enumerate(pos):
+            for b, blat, blon in pos[i + 1:]:
+                p1, p2 = math.radians(alat), math.radians(blat)
+                h = (math.sin((p2 - p1) / 2) ** 2
+                     + math.cos(p1) * math.cos(p2) * math.sin(math.radians(blon - alon) / 2) ** 2)
+                if 2 * 6371 * math.asin(min(1.0, math.sqrt(h))) <= radius:
+                    ra, rb = find(a), find(b)
+                    if ra != rb:
+                        parent[max(ra, rb)] = min(ra, rb)
+        comps = {}
+        for s, _, _ in pos:
+            comps.setdefault(find(s), []).append(s)
+        assert got == {s: (min(c), len(c)) for c in comps.values() for s in c}
