@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from loggerlab.functions.geo import EARTH_RADIUS_KM, haversine_km
 from loggerlab.operators.graph import connected_components
+from loggerlab.session import work_dir
 
 # Cell offsets (dx, dy, dz) in -2..2, lexicographically positive: each
 # unordered pair of nearby cells is visited from one side only.
@@ -83,9 +84,12 @@ def links(pos: DataFrame, radius_km: float = 1.0) -> DataFrame:
         shift = 2 ** (LEVELS - level)
         return [F.floor(F.col(f"f_{ax}") / shift).alias(f"{prefix}_{ax}") for ax in AXES]
 
-    pts = pts.select("*", *at(0, "c"))
+    # Each step's small tables are checkpointed, so later levels do not
+    # re-run earlier ones and the plan does not grow with the levels.
+    work_dir(pos.sparkSession)
+    pts = pts.select("*", *at(0, "c")).checkpoint()
     cell = [f"c_{ax}" for ax in AXES]
-    leaders = pts.groupBy(*cell).agg(F.min("station_id").alias("leader"))
+    leaders = pts.groupBy(*cell).agg(F.min("station_id").alias("leader")).checkpoint()
     star = pts.join(leaders, cell).select(F.col("station_id").alias("src"), F.col("leader").alias("dst"))
 
     # Nearby pairs of occupied cells (A, B), from the cells, not the points.
@@ -98,7 +102,7 @@ def links(pos: DataFrame, radius_km: float = 1.0) -> DataFrame:
     pairs = probes.join(b_cells, [f"b_{ax}" for ax in AXES]).select("a_leader", "b_leader")
 
     linked = None
-    undecided = pairs.select("a_leader", "b_leader").withColumn("_lvl", F.lit(0))
+    undecided = pairs.select("a_leader", "b_leader").checkpoint()
     for level in range(1, LEVELS + 1):
         h = side / 2 ** level
         occ = pts.select(*at(level, "s"), *at(0, "c")).distinct().join(leaders, cell).select(
@@ -116,13 +120,14 @@ def links(pos: DataFrame, radius_km: float = 1.0) -> DataFrame:
         near, far = _box_chords(h, "sa", "sb")
         cand = cand.select("a_leader", "b_leader", *[f"sa_{ax}" for ax in AXES],
                            *[f"sb_{ax}" for ax in AXES], near.alias("_near"), far.alias("_far"))
+        cand = cand.checkpoint()
         sure = cand.where(F.col("_far") <= F.lit(chord)).select("a_leader", "b_leader").distinct()
-        linked = sure if linked is None else linked.unionByName(sure).distinct()
+        linked = (sure if linked is None else linked.unionByName(sure).distinct()).checkpoint()
         undecided = cand.where((F.col("_near") <= F.lit(chord)) & (F.col("_far") > F.lit(chord))).join(
             linked, ["a_leader", "b_leader"], "left_anti").select(
             "a_leader", "b_leader",
             *[F.col(f"sa_{ax}").alias(f"pa_{ax}") for ax in AXES],
-            *[F.col(f"sb_{ax}").alias(f"pb_{ax}") for ax in AXES])
+            *[F.col(f"sb_{ax}").alias(f"pb_{ax}") for ax in AXES]).checkpoint()
 
     # Exact tests only for stations inside still-undecided finest sub-cells.
     fp = pts.join(leaders, cell).select("station_id", "lat", "lon", "leader", *[f"f_{ax}" for ax in AXES])
