@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from loggerlab.session import run_dir
 
@@ -25,16 +25,9 @@ def write_parquet(df: DataFrame, path: str, partition_by=(), sort_by=()) -> None
 
 def written(df: DataFrame, job: str, partition_by=(), sort_by=(), path: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table of a new run of ``job`` and return the
-    table read back from the files."""
+    table read back from the files, with the same schema (partition column
+    types are not guessed from folder names)."""
     spark = df.sparkSession
     out = path or os.path.join(run_dir(spark, job), "table")
     write_parquet(df, out, partition_by, sort_by)
-    return spark.read.parquet(out).select(*df.columns)
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a table folder was fully written (its commit marker exists)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return spark.read.schema(df.schema).parquet(out).select(*df.columns)
