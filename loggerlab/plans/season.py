@@ -91,7 +91,7 @@ def merge_season_readings_job(spark: SparkSession, rd: DataFrame, lines: DataFra
                               state: str, uploads_key: str | None = None) -> DataFrame:
     """Stage the uploads, record them, then write the merged readings
     partitioned by year. Returns the merged table."""
-    key = files.signature(uploads_key or _latest_ids(lines))
+    key = files.signature(uploads_key or _latest_ids(lines), files.fingerprint(rd))
     root = os.path.join(state, key)
     staged = files.stage(spark, os.path.join(root, "staged"), lambda: staged_uploads(rd, lines))
     files.stage(
@@ -113,7 +113,7 @@ def merge_season_readings_job(spark: SparkSession, rd: DataFrame, lines: DataFra
 
 def merge_season_inventory_job(spark: SparkSession, inv: DataFrame, lines: DataFrame,
                                state: str, uploads_key: str | None = None) -> DataFrame:
-    key = files.signature(uploads_key or _latest_ids(lines), "inventory")
+    key = files.signature(uploads_key or _latest_ids(lines), files.fingerprint(inv), "inventory")
     return files.stage(
         spark, os.path.join(state, key, "inventory"), lambda: merge_inventory(inv, lines)
     ).select(*DEPLOYMENT_COLUMNS)
@@ -125,7 +125,7 @@ def season_refresh_job(spark: SparkSession, rd: DataFrame, inv: DataFrame, lines
     enriched inventory, daily statistics and summaries, and rewrite the CSV
     archives of the seasons the uploads touch. Returns the summaries."""
     ids = _latest_ids(lines)
-    root = os.path.join(state, files.signature(ids, unit))
+    root = os.path.join(state, files.signature(ids, unit, files.fingerprint(rd), files.fingerprint(inv)))
     files.stage(spark, os.path.join(root, "quarantine"), lambda: uploads.quarantine_upload_lines(lines))
     merged = merge_season_readings_job(spark, rd, lines, os.path.join(root, "merge"), ids)
     merged_inv = merge_season_inventory_job(spark, inv, lines, os.path.join(root, "merge"), ids)
