@@ -1,11 +1,15 @@
 """Connected components of an edge list, as DataFrames.
 
-Each node starts with its own id as label. A round moves every label to the
-smallest label among the node and its neighbours, then lets every node jump
-to the label of its label (pointer jumping), which shortens long chains in
-few rounds. Rounds stop when no label changes. Each round's labels are
-checkpointed to the shared checkpoint folder, so the plan does not grow
-with the number of rounds and a lost executor costs one round at most.
+Rounds alternate two steps. In the first, every node links its larger
+neighbours to the smallest node it knows; in the second it does so with its
+smaller neighbours. The edges turn into one star per component, centred on
+its smallest node, in a number of rounds that grows with the logarithm of
+the longest chain. A hub's edges are spread by Spark's skew handling, and no
+task ever holds a component.
+
+Every step is written to the shared work folder and read back: the plan and
+its size estimates do not grow with the rounds, and a lost executor costs one
+step at most.
 """
 
 from __future__ import annotations
@@ -13,35 +17,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loggerlab.session import work_dir
+from loggerlab.plans.output import written
+
+
+def _link_to_smallest(edges: DataFrame) -> DataFrame:
+    """Edges (node, other): link each node and its others to the smallest of them."""
+    smallest = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("low"))
+    moved = edges.join(smallest, "node").select(F.col("other").alias("src"), F.col("low").alias("dst"))
+    own = smallest.select(F.col("node").alias("src"), F.col("low").alias("dst"))
+    return moved.unionByName(own).where("src != dst").distinct()
+
 
-MAX_ROUNDS = 200
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """(src, dst): every node with an edge, but for each component's smallest
+    node, beside that smallest node. ``edges`` has columns src and dst, in
+    either direction; loops and repeats do not matter."""
+    now = written(edges.where("src != dst").select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(), "component_edges")
+    state = _state(now)
+    while state[0]:
+        both = now.select(F.col("src").alias("node"), F.col("dst").alias("other")).unionByName(
+            now.select(F.col("dst").alias("node"), F.col("src").alias("other")))
+        low = both.groupBy("node").agg(F.least("node", F.min("other")).alias("low"))
+        larger = both.where("other > node").join(low, "node").select(F.col("other").alias("node"), F.col("low").alias("other"))
+        now = written(_link_to_smallest(larger.distinct()), "component_edges")
+        before, state = state, _state(now)
+        if before == state:
+            break
+    return now
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
     """(id, component): the component is the smallest id connected to the
     node. ``nodes`` has column ``node``; ``edges`` has columns ``src`` and
     ``dst`` (either direction)."""
-    work_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        # Smallest label among each node's neighbours.
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy(
-            F.col("dst").alias("id")).agg(F.min("label").alias("_m"))
-        moved = labels.join(offered, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label"))
-        # Jump: take the label of the node named by the label.
-        hop = moved.select(F.col("id").alias("label"), F.col("label").alias("_l2"))
-        jumped = moved.join(hop, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_l2"), F.col("label"))).alias("label"))
-        new = jumped.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.withColumnRenamed("label", "component")
+    stars = component_stars(edges).select(F.col("src").alias("id"), F.col("dst").alias("low"))
+    return nodes.select(F.col(node).alias("id")).distinct().join(stars, "id", "left").select(
+        "id", F.coalesce("low", "id").alias("component"))
