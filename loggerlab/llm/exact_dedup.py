@@ -67,9 +67,10 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     single = marked.where(~F.col("possible_copy")).select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest")
     several = marked.where("possible_copy")
-    best = several.groupBy("digest").agg(
+    # Written first, so that Spark can split the join where one text has very many copies.
+    best = written(several.groupBy("digest").agg(
         F.count(F.lit(1)).alias("group_size"),
-        F.min(F.struct((-F.col("length")).alias("length"), F.col("id").isNull().alias("no_id"), "id", "row")).alias("best"))
+        F.min(F.struct((-F.col("length")).alias("length"), F.col("id").isNull().alias("no_id"), "id", "row")).alias("best")), "text_groups")
     compared = several.join(best, "digest").select(
         "id", F.col("best.id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"), "digest")
     return single.unionByName(compared).withColumnsRenamed({"id": id_col, "digest": "text_sha256"})
@@ -84,7 +85,8 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        (-F.char_length(F.coalesce(F.col(text_col), F.lit("")))).alias("length"), F.col(id_col).alias("id"))
     marked = mark_possible_copies(rows, "digest", slots, bits)
     several = marked.where("possible_copy")
-    best = several.groupBy("digest").agg(F.min(F.struct("length", F.col("id").isNull().alias("no_id"), "id")).alias("best"))
+    best = written(several.groupBy("digest").agg(
+        F.min(F.struct("length", F.col("id").isNull().alias("no_id"), "id")).alias("best")), "text_groups")
     stay = several.join(best, "digest").where(
         (F.col("length") == F.col("best.length")) & F.col("id").eqNullSafe(F.col("best.id"))).dropDuplicates(["digest"])
     return marked.where(~F.col("possible_copy")).select("doc.*").unionByName(stay.select("doc.*"))
