@@ -1,4 +1,5 @@
-"""Flat binary arrays in the shared work folder, memory-mapped by tasks.
+"""Flat binary arrays in the shared work folder, memory-mapped by tasks,
+and texts in slices that fit a task's memory.
 
 Every write gets a name of its own, so a task that runs twice (a retry, a
 speculative copy, a lost executor) never touches the file of another
@@ -12,8 +13,10 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs as pafs
 
 
@@ -47,3 +50,16 @@ def map_array(uri: str, dtype: str) -> np.ndarray:
     with tempfile.TemporaryFile() as copy, fs.open_input_stream(path) as source:
         shutil.copyfileobj(source, copy)
         return np.memmap(copy, dtype, "r")
+
+
+def text_slices(texts: pa.Array, size_limit: int = 8 << 20) -> Iterator[list[bytes]]:
+    """The texts as lists of UTF-8 strings of ``size_limit`` bytes or so each, to bound a task's memory."""
+    part, size = [], 0
+    for t in texts.cast(pa.binary()):
+        part.append(t.as_py() or b"")
+        size += len(part[-1])
+        if size >= size_limit:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part

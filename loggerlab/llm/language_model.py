@@ -34,28 +34,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from loggerlab.llm.arrays import map_array, write_array
+from loggerlab.llm.arrays import map_array, text_slices, write_array
 from loggerlab.plans.output import written
 from loggerlab.session import run_dir
 
-#: Bytes of text that a task handles at once.
-SLICE_BYTES = 8 << 20
 _STATS = ["contexts", "total", "once", "twice", "more"]
 
 
-def text_slices(texts: pa.Array):
-    """The texts as lists of UTF-8 strings of SLICE_BYTES or so each."""
-    part, size = [], 0
-    for t in texts.cast(pa.binary()):
-        part.append(t.as_py() or b"")
-        size += len(part[-1])
-        if size >= SLICE_BYTES:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
-
-
 def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every token of the texts, one after another, and the number
     of tokens of each text. The end token is the empty word."""

@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loggerlab.llm.arrays import map_array, write_array
+from loggerlab.llm.arrays import map_array, text_slices, write_array
 from loggerlab.plans.output import written
 from loggerlab.session import run_dir
 
 #: Different words a task remembers with their ids.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: Stands between words that are encoded together; encodes to a token of its own.
 _BORDER = "\x01"
 
@@ -103,10 +103,11 @@ def write_corpus(docs: DataFrame, tokenizer_file: str, end_token: int, id_col: s
         for batch in batches:
             if batch["id"].null_count:
                 raise ValueError("a document without an id has no place in the order")
-            encoded = encode_words([t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()], shared.value, dtype)
             ids.append(batch["id"].to_numpy())
-            lengths += [len(e) // end_size + 1 for e in encoded]
-            tokens.append(b"".join([x for e in encoded for x in (e, end)]))
+            for texts in text_slices(batch["text"], 4 << 20):
+                encoded = encode_words(texts, shared.value, dtype)
+                lengths += [len(e) // end_size + 1 for e in encoded]
+                tokens.append(b"".join([x for e in encoded for x in (e, end)]))
         if ids:
             starts = np.concatenate([[0], np.cumsum(lengths)]).astype("<u8")
             yield pa.RecordBatch.from_pylist([{
