@@ -20,8 +20,8 @@ def as_col(c) -> Column:
 
 
 def exact(c) -> Column:
-    """The stored double as an exact decimal."""
-    return as_col(c).cast(TEMP_DECIMAL)
+    """The stored double as an exact decimal; null if it is no possible temperature."""
+    return as_col(c).try_cast(TEMP_DECIMAL)
 
 
 def exact_sum(c) -> Column:

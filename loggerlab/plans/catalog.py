@@ -41,16 +41,17 @@ def default_station(spark: SparkSession, folder: str, year: int | None) -> int |
     return inv.where(F.col("year") == year).agg(F.min("station_id")).first()[0]
 
 
-def busiest_station_season(spark: SparkSession, folder: str) -> tuple[int, int]:
-    """(year, station_id) with the most readings in the latest season of the
-    readings: the heaviest single series, used as the default series."""
+def busiest_station_season(spark: SparkSession, folder: str, year: int | None = None) -> tuple[int, int | None]:
+    """(year, station_id) with the most readings in a season (default: the
+    latest one): the heaviest single series, used as the default series."""
     rd = tables.readings(spark, folder)
-    year = rd.agg(F.max("year")).first()[0]
+    if year is None:
+        year = rd.agg(F.max("year")).first()[0]
     row = (
         rd.where(F.col("year") == year).groupBy("station_id").count()
         .orderBy(F.col("count").desc(), F.col("station_id")).first()
     )
-    return year, row["station_id"]
+    return year, row and row["station_id"]
 
 
 # ------------------------------------------------------------ daily tables
@@ -220,8 +221,7 @@ def station_markers(spark: SparkSession, folder: str, year: int | None = None,
                     selected: int | None = None) -> DataFrame:
     """The map's points of a season with wrapped and shortened names."""
     y = default_year(spark, folder) if year is None else year
-    s = default_station(spark, folder, y) if selected is None else selected
-    return inventory.station_markers(tables.deployments(spark, folder), y, s)
+    return inventory.station_markers(tables.deployments(spark, folder), y, selected)
 
 
 def station_info_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,15 +248,19 @@ def name_variants(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ series
 def station_series(spark: SparkSession, folder: str, year: int | None = None,
                    station_id: int | None = None) -> DataFrame:
-    """Default: the station-season with the most readings of the latest season."""
-    if year is None or station_id is None:
-        year, station_id = busiest_station_season(spark, folder)
+    """Default: the station with the most readings of the latest season; for a
+    station alone its latest season, for a year alone its busiest station."""
+    if station_id is None:
+        year, station_id = busiest_station_season(spark, folder, year)
+    elif year is None:
+        year = tables.readings(spark, folder).where(F.col("station_id") == station_id).agg(F.max("year")).first()[0]
     return series.station_series(tables.readings(spark, folder), year, station_id)
 
 
 def series_between(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
-    """Default window: the first week of July of the latest season."""
-    if start is None or end is None:
+    """Default window: the first week of July of the latest season. With one
+    bound given, the other side is open."""
+    if start is None and end is None:
         y = tables.readings(spark, folder).agg(F.max("year")).first()[0]
         start, end = f"{y}-07-01 00:00:00", f"{y}-07-08 00:00:00"
     return series.series_between(tables.readings(spark, folder), start, end)
@@ -408,7 +412,7 @@ def _state(spark: SparkSession, job: str, folder: str, *params) -> str:
     The optional setting ``spark.loggerlab.stateNamespace`` keeps the state
     of separate environments (or separate timing runs) apart."""
     namespace = spark.conf.get(STATE_NAMESPACE_KEY, "")
-    return job_dir(spark, job, files.signature(os.path.abspath(folder), *params, STATE_VERSION, namespace))
+    return job_dir(spark, job, files.signature(folder if "://" in folder else os.path.abspath(folder), *params, STATE_VERSION, namespace))
 
 
 def merge_season_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,21 +57,24 @@ def _with_source(rd: DataFrame) -> DataFrame:
     return rd if "source_file" in rd.columns else rd.withColumn("source_file", F.lit(None).cast("string"))
 
 
-def merged_readings(rd: DataFrame, staged: DataFrame) -> DataFrame:
-    """Stored rows (minus rows from files loaded again) and the staged rows."""
+def uploaded_files(lines: DataFrame) -> DataFrame:
+    """(_f): the data files that were uploaded, whether any line of them parses or not."""
+    return lines.where(F.col("file_name").contains(uploads.DATA_FILE_MARK)).select(F.col("file_name").alias("_f")).distinct()
+
+
+def merged_readings(rd: DataFrame, staged: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Stored rows (minus rows from the ``replaced`` files) and the staged rows."""
     stored = _with_source(rd)
-    replaced = staged.select(F.col("source_file").alias("_f")).distinct()
     kept = stored.join(replaced, stored["source_file"] == replaced["_f"], "left_anti")
     return kept.select(*MERGED_COLUMNS).unionByName(staged.select(*MERGED_COLUMNS))
 
 
-def touched_years(rd: DataFrame, staged: DataFrame) -> list:
+def touched_years(rd: DataFrame, staged: DataFrame, replaced: DataFrame) -> list:
     """Seasons whose rows change: those of the loaded rows, and those of
     stored rows that came from a file being loaded again."""
     years = staged.select("year")
     if "source_file" in rd.columns:
-        files_in = staged.select(F.col("source_file").alias("_f")).distinct()
-        years = years.unionByName(rd.join(files_in, rd["source_file"] == files_in["_f"], "left_semi").select("year"))
+        years = years.unionByName(rd.join(replaced, rd["source_file"] == replaced["_f"], "left_semi").select("year"))
     return sorted({r[0] for r in years.distinct().collect()}, key=lambda y: (y is None, y))
 
 
@@ -82,9 +85,14 @@ def _in_years(years: list):
 
 
 def _latest_ids(lines: DataFrame) -> str:
-    """The set of latest data-file uploads, as part of a state name."""
-    ids = [r[0] for r in uploads.latest_uploads(lines, uploads.DATA_FILE_MARK).collect()]
-    return ",".join(map(str, sorted(ids)))
+    """A digest of the latest uploads of all files, data and inventory, as part
+    of a state name. Only the digest comes to the driver."""
+    latest = uploads.latest_uploads(lines, uploads.DATA_FILE_MARK).unionByName(
+        uploads.latest_uploads(lines, uploads.INVENTORY_FILE_MARK))
+    wide = "decimal(38,0)"
+    return "-".join(map(str, latest.agg(
+        F.count("upload_id"), F.sum(F.xxhash64("upload_id").cast(wide)),
+        F.sum(F.xxhash64(F.lit("second"), "upload_id").cast(wide))).first()))
 
 
 def merge_season_readings_job(spark: SparkSession, rd: DataFrame, lines: DataFrame,
@@ -100,12 +108,15 @@ def merge_season_readings_job(spark: SparkSession, rd: DataFrame, lines: DataFra
     )
     # Only the touched seasons are rewritten; the others are read from the
     # stored table as they are (a year filter prunes its folders).
-    years = touched_years(rd, staged)
+    replaced = uploaded_files(lines)
+    years = touched_years(rd, staged, replaced)
     inside = _in_years(years)
     rewritten = files.stage(
         spark, os.path.join(root, "readings"),
-        lambda: merged_readings(rd.where(inside), staged),
+        lambda: merged_readings(rd.where(inside), staged, replaced),
         write=lambda df, p: df.write.partitionBy("year").parquet(p),
+        # With its schema: a table without rows has no files to take one from.
+        read=lambda p: spark.read.schema(merged_readings(rd, staged, replaced).schema).parquet(p),
     ).select(*MERGED_COLUMNS)
     untouched = _with_source(rd).where(~F.coalesce(inside, F.lit(False)))
     return untouched.select(*MERGED_COLUMNS).unionByName(rewritten)
