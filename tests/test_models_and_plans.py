@@ -27,12 +27,16 @@ def test_exposure_scores_every_reading(spark, root):
     assert 0.65 < acc <= 1 and tnr > 0.9
 
 
-def test_regimes_are_ranked(spark, root):
+def test_regimes_follow_the_shape_of_the_curve(spark, root):
     rd = tables.readings(spark, os.path.join(root, "sf0.01"))
-    out = regimes.thermal_regime_clusters(rd, k=3).toPandas()
-    assert set(out.regime) <= {0, 1, 2}
-    means = out.groupby("regime").summer_mean.mean().sort_index().tolist()
-    assert means == sorted(means)
+    key = ["year", "station_id"]
+    out = regimes.thermal_regime_clusters(rd, k=3).toPandas().sort_values(key)
+    assert set(out.regime.dropna()) == {0, 1, 2}
+    assert (out.regime.isna() == (out.n_weeks < 10)).all()
+    # A station that is warmer by the same amount all summer keeps its regime.
+    warmer = rd.withColumn("temp_c", F.col("temp_c") + 5 * (F.col("station_id") % 2))
+    moved = regimes.thermal_regime_clusters(warmer, k=3).toPandas().sort_values(key)
+    assert moved.regime.fillna(-1).tolist() == out.regime.fillna(-1).tolist()
 
 
 def test_station_groups_equal_brute_force(spark, root):
