@@ -11,8 +11,8 @@ are dealt into G groups; a pair within distance r differs in at most r
 groups, so it falls into the same cell of the grid over some G - r groups.
 Joining within the cells of every such choice finds all pairs; those whose
 points are too far apart are passed over, and the others are verified on the
-fingerprints themselves. G grows with the number of fingerprints, which keeps
-cells small and changes no result.
+fingerprints themselves. G is r + 3 at every size: for r = 4 a fingerprint has
+35 cells, and even a billion fingerprints put fewer than a thousand in most.
 
 Equal fingerprints are merged first. A cell with many fingerprints is split
 into blocks, every pair of blocks is compared on its own, and of the links
@@ -41,6 +41,8 @@ from loggerlab.plans.output import written
 
 #: Fingerprints compared at once; a fuller cell is split into blocks of about half this size.
 BLOCK = 1_000
+#: Groups of coordinates that name a cell. More make cells smaller and more numerous; no number loses a link.
+KEY_GROUPS = 3
 _EVEN_BITS = np.uint64(0x5555555555555555)
 
 
@@ -83,14 +85,6 @@ def _points(values: np.ndarray) -> np.ndarray:
     return (values & _EVEN_BITS) + ((values >> np.uint64(1)) & _EVEN_BITS)
 
 
-def _groups_for(count: int, distance: int) -> int:
-    """How many groups of coordinates keep a cell near a few hundred fingerprints."""
-    groups = distance + 1
-    while groups < 16 and count / 2 ** (45.0 * (groups - distance) / groups) > 400:
-        groups += 1
-    return groups
-
-
 def _cells(groups: int, distance: int) -> np.ndarray:
     """A mask of coordinates for every choice of ``groups - distance`` groups."""
     edges = np.linspace(0, 32, groups + 1).round().astype(int)
@@ -141,7 +135,7 @@ def _forest(i: np.ndarray, j: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarra
 def links(distinct: DataFrame, distance: int = 4, block: int = BLOCK) -> DataFrame:
     """(src, dst): pairs of values in column ``fingerprint`` (distinct) that
     differ in at most ``distance`` bits; enough of them to connect all that are."""
-    masks = _cells(_groups_for(distinct.count(), distance), distance)
+    masks = _cells(distance + KEY_GROUPS, distance)
 
     @F.arrow_udf("array<long>")
     def cells(values: pa.Array) -> pa.Array:
