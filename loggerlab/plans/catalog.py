@@ -500,37 +500,41 @@ def colocated_station_groups(spark: SparkSession, folder: str, radius_km: float
 
 
 # ------------------------------------------------------ models and regimes
-def air_exposure_model(spark: SparkSession, folder: str) -> DataFrame:
+def _exposure_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Train the exposure model, record its held-out balanced accuracy
     (trained on even station ids, scored on odd ones), save the model
     trained on all labels and write the scores of every reading."""
     root = run_dir(spark, "air_exposure_model")
     rd = tables.readings(spark, folder)
-    labels_df = tables.exposure_labels(spark, folder)
     feats = written(exposure.exposure_features(rd), "exposure_features",
                     path=os.path.join(root, "features"))
-    acc, tpr, tnr = exposure.held_out_accuracy(feats, labels_df, rd)
+    cleaned = written(exposure.clean_labels(rd, tables.exposure_labels(spark, folder)), "clean_labels",
+                      path=os.path.join(root, "clean_labels"))
+    data = written(exposure.labelled(feats, cleaned), "exposure_training", path=os.path.join(root, "training"))
+    acc, tpr, tnr = exposure.held_out_accuracy(data, cleaned)
     spark.createDataFrame(
         [(float(acc), float(tpr), float(tnr))],
         "balanced_accuracy double, true_positive_rate double, true_negative_rate double",
     ).write.parquet(os.path.join(root, "held_out_metrics"))
     logging.getLogger("loggerlab").info("held-out balanced accuracy %.4f", acc)
-    model = exposure.train(exposure.labelled(feats, labels_df, rd))
+    model = exposure.train(data)
     model.write().save(os.path.join(root, "model"))
     return written(exposure.score(model, feats), "exposure_scores",
                    path=os.path.join(root, "scores"))
 
 
+def air_exposure_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each reading was taken in air, by a model trained on the reviewers' labels."""
+    return _exposure_scores(spark, folder).select("reading_id", "p_exposed", "exposed_pred")
+
+
 def water_only_summaries(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
     """Station summaries after removing readings the exposure model marks as
     air, with how many readings were removed."""
-    rd = tables.readings(spark, folder)
-    scores = air_exposure_model(spark, folder)
-    air = scores.where(F.col("exposed_pred")).select("reading_id")
-    water = rd.join(air, "reading_id", "left_anti")
+    air = _exposure_scores(spark, folder).where(F.col("exposed_pred"))
+    water = tables.readings(spark, folder).join(air.select("reading_id"), "reading_id", "left_anti")
     summ = daily.station_summary(daily.daily_stats(water, unit))
-    removed = rd.join(air, "reading_id", "left_semi").groupBy("year", "station_id").agg(
-        F.count(F.lit(1)).alias("n_air_removed"))
+    removed = air.groupBy("year", "station_id").agg(F.count(F.lit(1)).alias("n_air_removed"))
     out = summ.join(removed, ["year", "station_id"], "left").withColumn(
         "n_air_removed", F.coalesce(F.col("n_air_removed"), F.lit(0)).cast("bigint"))
     return written(out, "water_only_summaries")

@@ -15,16 +15,16 @@ def test_exposure_scores_every_reading(spark, root):
     folder = os.path.join(root, "sf0.01")
     rd, labels = tables.readings(spark, folder), tables.exposure_labels(spark, folder)
     feats = exposure.exposure_features(rd).checkpoint()
-    model = exposure.train(exposure.labelled(feats, labels))
+    cleaned = exposure.clean_labels(rd, labels).checkpoint()
+    data = exposure.labelled(feats, cleaned).checkpoint()
+    model = exposure.train(data)
     scored = exposure.score(model, feats)
     assert scored.count() == rd.count()
     bad = scored.where((F.col("p_exposed") < 0) | (F.col("p_exposed") > 1)
                        | (F.col("exposed_pred") != (F.col("p_exposed") >= 0.5)))
     assert bad.count() == 0
-    acc, tpr, tnr = exposure.held_out_accuracy(feats, labels)
-    # Label noise caps this near 0.8 on these tables (see the notes); the
-    # model must still be far better than chance on unseen stations.
-    assert 0.65 < acc <= 1 and tnr > 0.9
+    acc, tpr, tnr = exposure.held_out_accuracy(data, cleaned)
+    assert 0.85 <= acc <= 1 and tnr > 0.9
 
 
 def test_regimes_follow_the_shape_of_the_curve(spark, root):
