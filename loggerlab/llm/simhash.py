@@ -21,8 +21,8 @@ fingerprints, never all pairs of a group.
 
 A null text counts as empty. A text without words has fingerprint zero, one
 with fewer words than a shingle is hashed whole. Repeated rows share a
-component. An empty table gives an empty result; extra columns pass through
-``drop_near_copies`` untouched. A row with a null id belongs to its texts'
+component, of which ``drop_near_copies`` keeps one row. An empty table gives
+an empty result; extra columns pass through it untouched. A row with a null id belongs to its texts'
 component, but its id never names one unless all ids in it are null.
 """
 
@@ -33,7 +33,7 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loggerlab.operators.graph import component_stars
@@ -70,14 +70,14 @@ def fingerprint(text: bytes, size: int = 4) -> int:
     return int.from_bytes(np.packbits(2 * counts > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4) -> DataFrame:
-    """(id, fingerprint): the fingerprint as a signed 64-bit number."""
+def fingerprint_of(text: Column, shingle: int = 4) -> Column:
+    """Each text's fingerprint as a signed 64-bit number."""
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
         out = [fingerprint(t or b"", shingle) for t in texts.cast(pa.binary()).to_pylist()]
         return pa.array(np.array(out, np.uint64).view(np.int64))
 
-    return docs.select(F.col(id_col).alias("id"), of(F.col(text_col)).alias("fingerprint"))
+    return of(text)
 
 
 def _points(values: np.ndarray) -> np.ndarray:
@@ -179,23 +179,33 @@ def links(distinct: DataFrame, distance: int = 4, block: int = BLOCK) -> DataFra
     return spread.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "src long, dst long").distinct()
 
 
+def linked(marked: DataFrame, max_distance: int = 4) -> DataFrame:
+    """(fingerprint, root): every fingerprint of ``marked`` and one that stands for its component."""
+    distinct = written(marked.select("fingerprint").distinct(), "distinct_fingerprints")
+    stars = component_stars(links(distinct, max_distance)).withColumnsRenamed({"src": "fingerprint", "dst": "root"})
+    return distinct.join(stars, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
                max_distance: int = 4) -> DataFrame:
     """(id_col, fingerprint, component_id) for every row of ``docs``; the
     component is named by the smallest id in it."""
-    marked = written(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    distinct = written(marked.groupBy("fingerprint").agg(F.min("id").alias("low_id")), "distinct_fingerprints")
-    stars = component_stars(links(distinct, max_distance))
-    rooted = distinct.join(stars.withColumnsRenamed({"src": "fingerprint", "dst": "root"}), "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint"))
-    names = rooted.groupBy("root").agg(F.min("low_id").alias("component_id"))
+    marked = written(docs.select(F.col(id_col).alias("id"), fingerprint_of(F.col(text_col), shingle).alias("fingerprint")), "fingerprints")
+    rooted = linked(marked, max_distance)
+    low = marked.groupBy("fingerprint").agg(F.min("id").alias("low_id"))
+    names = rooted.join(low, "fingerprint").groupBy("root").agg(F.min("low_id").alias("component_id"))
     named = rooted.join(names, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
                      max_distance: int = 4) -> DataFrame:
-    """``docs`` with the row of the smallest id of every component."""
-    stay = components(docs, id_col, text_col, shingle, max_distance).where(
-        F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_stay")).distinct()
-    return docs.join(stay, docs[id_col].eqNullSafe(stay["_stay"]), "left_semi")
+    """``docs`` with one row of every component: the one with the smallest id,
+    or one of them if rows share it. Rows are numbered in a written copy, so
+    repeated ids never keep or drop a row of another component."""
+    rows = written(docs.select(
+        F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"), F.col(id_col).alias("id"),
+        fingerprint_of(F.col(text_col), shingle).alias("fingerprint"), F.monotonically_increasing_id().alias("row")), "fingerprints")
+    low = rows.groupBy("fingerprint").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("low"))
+    stay = linked(rows, max_distance).join(low, "fingerprint").groupBy("root").agg(F.min("low").alias("low")).select("low.row")
+    return rows.join(stay, "row", "left_semi").select("doc.*")
