@@ -9,6 +9,7 @@ keyed digest. What fails validation (a number with a wrong check digit, an
 octet over 255, the 31st of June) is ordinary text and stays.
 
 - Cards keep their length and spacing; the last digit is the right check digit.
+  Other numbers may stand beside them: every stretch of whole groups of digits is tested.
 - Phone numbers keep their signs, country code, and the first digits of area and exchange.
 - Dates move within blocks of 28 years from 1901 to 2096, which all have 10,227 days.
 
@@ -26,8 +27,10 @@ _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9
 _PHONE = r"(?<![\d+])(?:\+\d{1,3} ?)?(?:\(\d{3}\) ?|\d{3}[ -])\d{3}-\d{4}(?!\d)"
 _ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 _DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
-_CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-PERSONAL = "|".join((_EMAIL, _PHONE, _ADDRESS, _DATE, _CARD))
+#: From each group of digits on, the longest stretch of whole groups that a card number may fill.
+_STRETCH = r"(?<!\d)(?=(\d(?:[ -]?\d){12,18}(?!\d)))"
+#: How card numbers are usually grouped, after the first digits that issuers have.
+_USUAL_CARD = r"^(?:2[2-7]|[3-6]\d)\d\d(?:([ -]?)\d{4}\1\d{4}\1\d{4}|([ -]?)\d{6}\2\d{4,5})$"
 ROUNDS = 8
 _BLOCK_DAYS, _FIRST_DAY, _BLOCKS = 10_227, "1901-01-01", 7
 
@@ -125,8 +128,29 @@ def _email(value: Column, key: str) -> Column:
     return F.concat(F.lit("u"), F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), F.lower(value)), 256), 1, 16), F.lit("@mail.invalid"))
 
 
+def _valid_cards(text: Column) -> Column:
+    """The different stretches of whole digit groups that are valid card numbers."""
+    starts = lambda stretch: F.array(*(F.regexp_extract(stretch, rf"^\d(?:[ -]?\d){{{n - 1}}}(?!\d)", 0) for n in range(13, 20)))
+    stretches = F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_STRETCH), F.lit(1)), starts)))
+    return F.filter(stretches, lambda c: F.when(c != "", luhn_sum(_digits(c)) % 10 == 0).otherwise(False))
+
+
+def _personal(cards: Column) -> Column:
+    """The pattern of all personal data in a text with these valid card numbers.
+
+    One stretch in ten is valid by chance. So the usual forms of cards go
+    first, and any other stretch gives way to one that starts inside it."""
+    def pattern(usual: Column) -> Column:
+        some, listed = F.size(usual) > 0, F.concat(F.lit(r"(?<!\d)(?:"), F.array_join(usual, "|"), F.lit(r")(?!\d)"))
+        inside = lambda c: F.when(some, F.concat(F.lit(r"(?![\d -]{1,"), (F.length(c) - 1).cast("string"), F.lit("}"), listed, F.lit(")"))).otherwise("")
+        others = F.transform(F.array_except(cards, usual), lambda c: F.concat(inside(c), c))
+        return F.concat_ws("|", F.lit(_EMAIL), F.when(some, listed), F.lit("|".join((_PHONE, _ADDRESS, _DATE))), F.when(
+            F.size(others) > 0, F.concat(F.lit(r"(?<!\d)(?:"), F.array_join(others, "|"), F.lit(r")(?!\d|(?:\.\d{1,3}){3})"))))
+    return _let(F.filter(cards, lambda c: c.rlike(_USUAL_CARD)), pattern)
+
+
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one match of PERSONAL."""
+    """The pseudonym of one piece of personal data."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (F.when(F.contains(value, F.lit("@")), _email(value, key)).when(whole(_DATE), _date(value, key))
             .when(whole(_ADDRESS), _address(value, key)).when(whole(_PHONE), _phone(value, key)).otherwise(_card(value, key)))
@@ -135,11 +159,15 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymised(text: Column, key: str) -> Column:
     """A struct for each text: the text with its personal data replaced, and
     how many values were. ``key`` is the secret that decides the permutations."""
-    pieces = F.split(text, PERSONAL, -1)
-    found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
     def join(row: Column) -> Column:
         new = F.array_append(row["new"], F.lit(""))
         return F.struct(F.array_join(F.flatten(F.zip_with(row["pieces"], new, lambda a, b: F.array(a, b))), "").alias("text"),
                         F.size(F.filter(F.arrays_zip(row["found"].alias("a"), row["new"].alias("b")), lambda p: p["a"] != p["b"])).alias("replaced"))
-    rows = _let(found, lambda f: F.struct(pieces.alias("pieces"), f.alias("found"), F.transform(f, lambda v: pseudonym(v, key)).alias("new")))
-    return F.when(text.rlike(PERSONAL), _let(rows, join)).otherwise(F.struct(text.alias("text"), F.lit(0).alias("replaced")))
+
+    def replaced(pattern: Column) -> Column:
+        rows = _let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda f: F.struct(
+            F.split(text, pattern, -1).alias("pieces"), f.alias("found"), F.transform(f, lambda v: pseudonym(v, key)).alias("new")))
+        return _let(rows, join)
+
+    return F.when(text.rlike("|".join((_EMAIL, _PHONE, _ADDRESS, _DATE, _STRETCH))), _let(_let(_valid_cards(text), _personal), replaced)).otherwise(
+        F.struct(text.alias("text"), F.lit(0).alias("replaced")))
