@@ -5,7 +5,9 @@ hexadecimal strings. Beyond them, every long unbroken string is tested: its
 encoding is inferred (hexadecimal, base 32, letters and digits, base 64), and
 three tests ask whether its signs could be random in that alphabet: a
 chi-squared test of uniform use, a runs test of the order of high and low
-signs, and a serial-correlation test of neighbours. Ordinary words and names
+signs, and a serial-correlation test of neighbours. If the whole string does
+not look random, its parts between separators are tested: a key may be one
+step of a path or follow a prefix. Ordinary words and names
 fail them, but a short one can pass by luck. So the evidence against ordinary
 text is also weighed: how much likelier the string is under the uniform
 alphabet than under the letter frequencies of its own document. That ratio is
@@ -35,7 +37,9 @@ _ASSIGN = re.compile(
 _NAMES = re.compile(r"passw|secret|token|api", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: An equals sign belongs to a string only as padding at its end.
+_LONG = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:=+(?![A-Za-z0-9+/_-]))?")
+_PARTS = [re.compile(signs + "{20,}=*") for signs in ("[A-Za-z0-9_-]", "[A-Za-z0-9+/]", "[A-Za-z0-9]")]
 ENCODINGS = {
     "hex": "0123456789abcdef", "upper hex": "0123456789ABCDEF", "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "upper": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", "lower": "0123456789abcdefghijklmnopqrstuvwxyz",
@@ -73,26 +77,56 @@ def randomness(places: np.ndarray, size: int) -> tuple[float, float, float]:
     return uniform, order, serial
 
 
+def looks_random(body: str, passing: float) -> tuple[int, bool]:
+    """The size of the smallest alphabet that has all signs of the string (0 if
+    none has), and whether the string passes the battery in it."""
+    signs = set(body)
+    encoding = next((e for e, places in _PLACES.items() if signs <= places.keys()), None)
+    if encoding is None:
+        return 0, False
+    size, places = len(ENCODINGS[encoding]), _PLACES[encoding]
+    return size, min(randomness(np.array([places[c] for c in body]), size)) >= passing / 3
+
+
+def _candidates(text: str, passing: float) -> list[tuple[int, int, str, int, bool]]:
+    """(start, end, signs without padding, alphabet size, random) of every long
+    string, and of the parts of those that do not look random as a whole."""
+    found = []
+    for m in _LONG.finditer(text):
+        body = m[0].rstrip("=")
+        size, random = looks_random(body, passing)
+        found.append((m.start(), m.end(), body, size, random))
+        if random or body.isalnum():
+            continue
+        # Steps of a path first, then what stands between hyphens; each part once.
+        parts = dict.fromkeys(p.span() for pattern in _PARTS for p in pattern.finditer(m[0]) if p[0] != m[0])
+        taken: list[tuple[int, int]] = []
+        for start, end in parts:
+            if all(end <= a or b <= start for a, b in taken):
+                part = m[0][start:end].rstrip("=")
+                size, random = looks_random(part, passing)
+                found.append((m.start() + start, m.start() + end, part, size, random))
+                if random:
+                    taken.append((start, end))
+    return found
+
+
 def random_strings(text: str, passing: float = 0.01, false_share: float = 0.01) -> list[tuple[int, int]]:
     """Spans of strings that pass the battery and survive the false-discovery control."""
-    found = [(m.start(), m.end(), m[0].strip("=")) for m in _LONG.finditer(text)]
+    found = _candidates(text, passing)
     if not found:
         return []
     usual: dict[str, int] = {}
     for sign in text:
         usual[sign] = usual.get(sign, 0) + 1
     tested = []
-    for start, end, body in found:
-        signs = set(body)
-        encoding = next((e for e, places in _PLACES.items() if signs <= places.keys()), None)
-        if encoding is None or len(body) < 20:
+    for start, end, body, size, random in found:
+        if not size:
             tested.append((0.0, start, end, False))
             continue
-        size, places = len(ENCODINGS[encoding]), _PLACES[encoding]
-        random = min(randomness(np.array([places[c] for c in body]), size)) >= passing / 3
         # The string itself does not count as ordinary text.
         rest = len(text) - len(body)
-        own = {c: body.count(c) for c in signs}
+        own = {c: body.count(c) for c in set(body)}
         log_ratio = sum(k * (-math.log(size) - math.log((usual[c] - k + 0.5) / (rest + 0.5 * size))) for c, k in own.items())
         tested.append((log_ratio, start, end, random))
     tested.sort(reverse=True)
