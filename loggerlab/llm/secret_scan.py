@@ -10,9 +10,12 @@ not look random, its parts between separators are tested: a key may be one
 step of a path or follow a prefix. Ordinary words and names
 fail them, but a short one can pass by luck. So the evidence against ordinary
 text is also weighed: how much likelier the string is under the uniform
-alphabet than under the letter frequencies of its own document. That ratio is
-a valid p-value that shrinks with length, and over all strings of a document
-the Benjamini-Hochberg procedure bounds the share of false findings.
+alphabet than as ordinary text, where small letters, capitals and digits keep
+together. The letter frequencies of ordinary text are taken from the rest of
+its document, without any string that looks random, so that a list of keys does
+not pass for ordinary; where little is left, fixed ones fill in. That ratio is a valid p-value that shrinks with length, and
+over all strings of a document the Benjamini-Hochberg procedure bounds the
+share of false findings.
 
 Positions count code points; ends are exclusive. A null or empty text has no
 spans. Repeated rows get equal spans; an empty table gives an empty result;
@@ -23,6 +26,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +51,12 @@ ENCODINGS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
+#: How often each sign stands among 1,000 letters, digits or joining signs of ordinary text, about.
+_LETTERS = dict(zip("abcdefghijklmnopqrstuvwxyz", (
+    80, 15, 30, 40, 140, 15, 20, 35, 75, 4, 8, 45, 27, 75, 65, 25, 4, 65, 70, 70, 35, 13, 13, 3, 12, 6)))
+_USUAL = {"letter": _LETTERS, "digit": dict.fromkeys("0123456789", 100), "joint": {"-": 450, "/": 250, "_": 250, "+": 50}}
+#: Those frequencies weigh as much as so many signs of the document.
+_USUAL_SIGNS = 100
 _PLACES = {name: {c: i for i, c in enumerate(signs)} for name, signs in ENCODINGS.items()}
 
 
@@ -111,24 +121,36 @@ def _candidates(text: str, passing: float) -> list[tuple[int, int, str, int, boo
     return found
 
 
+def _step(before: str, sign: str) -> float:
+    """Log probability in ordinary text that a sign of this kind follows the one before."""
+    if before.isupper():
+        return math.log(0.45 if sign.isalpha() else 0.05)
+    same = (before.islower(), before.isdigit()) == (sign.islower(), sign.isdigit()) and not sign.isupper()
+    return math.log(0.9 if same else 0.1 / 3)
+
+
+def _ordinary(text: str, without: list[str]) -> dict[str, float]:
+    """Log share of every sign among the signs of its kind, in a text without some strings."""
+    seen = Counter(text.lower())
+    for string in without:
+        seen.subtract(string.lower())
+    shares = {}
+    for usual in _USUAL.values():
+        total = sum(seen[c] for c in usual) + _USUAL_SIGNS * sum(usual.values()) / 1000
+        shares |= {c: math.log((seen[c] + _USUAL_SIGNS * share / 1000) / total) for c, share in usual.items()}
+    return shares
+
+
 def random_strings(text: str, passing: float = 0.01, false_share: float = 0.01) -> list[tuple[int, int]]:
     """Spans of strings that pass the battery and survive the false-discovery control."""
     found = _candidates(text, passing)
     if not found:
         return []
-    usual: dict[str, int] = {}
-    for sign in text:
-        usual[sign] = usual.get(sign, 0) + 1
+    share = _ordinary(text, [body for _, _, body, _, random in found if random])
     tested = []
     for start, end, body, size, random in found:
-        if not size:
-            tested.append((0.0, start, end, False))
-            continue
-        # The string itself does not count as ordinary text.
-        rest = len(text) - len(body)
-        own = {c: body.count(c) for c in set(body)}
-        log_ratio = sum(k * (-math.log(size) - math.log((usual[c] - k + 0.5) / (rest + 0.5 * size))) for c, k in own.items())
-        tested.append((log_ratio, start, end, random))
+        ordinary = sum(share[c] for c in body.lower()) + sum(map(_step, body, body[1:]))
+        tested.append((-len(body) * math.log(size) - ordinary if size else 0.0, start, end, random))
     tested.sort(reverse=True)
     bound = [-math.log(false_share * (i + 1) / len(tested)) for i in range(len(tested))]
     last = max((i for i, (x, *_) in enumerate(tested) if x >= bound[i]), default=-1)
