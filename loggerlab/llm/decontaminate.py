@@ -75,13 +75,14 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     starts = written(texts.select("id", F.posexplode(shingle_hashes(F.col("text"))).alias("pos", "shingle")).join(
         _small(places), "shingle").select("id", "item", "size", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start")).distinct(),
         "benchmark_windows")
-    # A document's windows are cut from its shingles in one pass over the documents that have any.
-    wanted = starts.groupBy("id").agg(F.collect_list(F.struct("item", "size", "start")).alias("wanted"))
+    # Each window is a row of its own, as a document may have any number of them.
+    # A piece starts at every multiple of the longest item's size and is twice as long, so a window lies in one piece.
+    longest = F.lit(item.agg(F.max("size")).first()[0] or 1)
     ids = _small(starts.select("id").distinct())
-    cut = texts.join(ids, "id", "left_semi").join(wanted, "id").select(
-        "id", "wanted", shingle_hashes(F.col("text")).alias("shingles")).select("id", F.explode(F.transform(
-            "wanted", lambda w: F.struct(w["item"].alias("item"), w["start"].alias("start"),
-                                         F.slice("shingles", w["start"] + 1, w["size"]).alias("shingles")))).alias("w")).select("id", "w.*")
+    pieces = texts.join(ids, "id", "left_semi").select("id", shingle_hashes(F.col("text")).alias("shingles")).where(F.size("shingles") > 0).select(
+        "id", F.posexplode(F.transform(F.sequence(F.lit(1), F.size("shingles"), longest), lambda at: F.slice("shingles", at, longest * 2))).alias("piece", "shingles"))
+    cut = starts.withColumn("piece", F.floor(F.col("start") / longest).cast("int")).join(pieces, ["id", "piece"]).select(
+        "id", "item", "start", F.slice("shingles", F.col("start") % longest + 1, F.col("size")).alias("shingles"))
     windows = written(cut.withColumn("print", fingerprint(F.col("shingles"))), "benchmark_window_prints")
 
     near = F.filter(F.sequence(F.lit(0), F.lit(255)), lambda v: F.bit_count(v.bitwiseXOR(F.col("value"))) <= radius // BLOCKS)
