@@ -1,19 +1,22 @@
 """An n-gram language model over words, with modified Kneser-Ney smoothing.
 
-Spark counts words and word pairs; the counts are written as sorted arrays,
+Spark counts words, word pairs and runs of three words; the counts are written as sorted arrays,
 which the scoring tasks memory-map from the shared work folder. No process
 ever loads the model as a whole, and it may be as large as the corpus makes it.
 
 Words are runs of signs other than ASCII white space, with A-Z in lower case;
 each text ends with an end token, which is also the context of a text's first
-word. The probability of a word after another interpolates the discounted
-pair count with the share of different words it follows, and that with an
-equal share for every word and one unknown word.
+word and, twice, the context of a run. The probability of a word after two others
+interpolates the discounted count of the run with that of the pair, which is the
+number of different words before it; that with the share of different words the
+word follows; and that with an equal share for every word and one unknown word.
+With order 2 a word sees only the one before, and pairs count as often as they occur.
 
 A word is stored by its 64-bit hash; its number is its place among the sorted
 hashes, and a pair is the two numbers in one 64-bit key. The pairs are dealt
 into shards by the first word; a word so frequent that it would fill a shard
-has its pairs spread over all of them.
+has its pairs spread over all of them. A run of three words is stored by a 64-bit
+hash, which also decides its shard.
 
 A null text counts as empty: it is just the end token. Repeated rows count
 (and score) as often as they occur. Without training texts every probability
@@ -55,6 +58,35 @@ def _mix(keys: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def _contexts(number: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The two words before each token as one key, or -1 if one is unknown; the
+    last token is an end token, which stands before every text."""
+    one = np.roll(number, 1)
+    one[starts] = number[-1]
+    two = np.roll(one, 1)
+    two[starts] = number[-1]
+    return np.where((one >= 0) & (two >= 0), (two << 32) | one, -1)
+
+
+def _run_keys(context: np.ndarray, number: np.ndarray) -> np.ndarray:
+    return _mix(_mix(_mix(context)) + number.astype(np.uint64)).view(np.int64)
+
+
+def _look_up(files, shard: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """What the shards' arrays hold for each of the sorted keys, a row for each array; 0 for missing keys."""
+    out = np.zeros((len(files[0]) - 1, len(keys)), np.int64)
+    order = np.argsort(shard, kind="stable")
+    cuts = np.searchsorted(shard[order], range(len(files) + 1))
+    for names, a, b in zip(files, cuts, cuts[1:]):
+        stored, rows = map_array(names[0], "<i8"), order[a:b]
+        if len(rows) and len(stored):
+            at = np.minimum(np.searchsorted(stored, keys[rows]), len(stored) - 1)
+            there = stored[at] == keys[rows]
+            for values, name in zip(out, names[1:]):
+                values[rows] = np.where(there, map_array(name, "<i4")[at], 0)
+    return out
+
+
 def _table(batches) -> pa.Table | None:
     rows = [b for b in batches if b.num_rows]
     return pa.Table.from_batches(rows) if rows else None
@@ -83,6 +115,11 @@ class Model:
     #: Files of each shard of pairs: key, count.
     pair_files: tuple[tuple[str, str], ...] = ()
     hot: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    #: Files of each shard of runs of three words (key, count), and of the pairs before a
+    #: third word (key, total, how many counts are 1, 2 and more); none with order 2.
+    run_files: tuple[tuple[str, ...], ...] = ()
+    context_files: tuple[tuple[str, ...], ...] = ()
+    run_discount: np.ndarray = field(default_factory=lambda: np.zeros(4))
 
     def find_words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of each of the sorted hashes, or -1, and its count."""
@@ -113,15 +150,22 @@ class Model:
 
     def pair_counts(self, keys: np.ndarray) -> np.ndarray:
         """How often each of the sorted pairs occurred."""
-        out, shard = np.zeros(len(keys), np.int64), self.shard(keys, max(len(self.pair_files), 1))
-        order = np.argsort(shard, kind="stable")
-        cuts = np.searchsorted(shard[order], range(len(self.pair_files) + 1))
-        for files, a, b in zip(self.pair_files, cuts, cuts[1:]):
-            stored, rows = map_array(files[0], "<i8"), order[a:b]
-            if len(rows) and len(stored):
-                at = np.minimum(np.searchsorted(stored, keys[rows]), len(stored) - 1)
-                out[rows] = np.where(stored[at] == keys[rows], map_array(files[1], "<i4")[at], 0)
-        return out
+        if not self.pair_files:
+            return np.zeros(len(keys), np.int64)
+        return _look_up(self.pair_files, self.shard(keys, len(self.pair_files)), keys)[0]
+
+    def after_two(self, context: np.ndarray, number: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The probability of each word after two others, given its probability after one."""
+        if not self.run_files:
+            return lower
+        keys, back = np.unique(_run_keys(context, number), return_inverse=True)
+        shards = len(self.run_files)
+        seen = _look_up(self.run_files, (keys.view(np.uint64) % np.uint64(shards)).astype(np.int64), keys)[0][back]
+        seen = np.where((context >= 0) & (number >= 0), seen, 0)
+        pairs, back = np.unique(context, return_inverse=True)
+        total, *kinds = _look_up(self.context_files, self.shard(pairs, shards), pairs)
+        spare = np.where(total > 0, self.run_discount[1:] @ np.array(kinds) / np.maximum(total, 1), 1.0)
+        return np.maximum(seen - self.run_discount[np.minimum(seen, 3)], 0) / np.maximum(total, 1)[back] + spare[back] * lower
 
     def score(self, texts: list[bytes]) -> list[np.ndarray]:
         """For each text: tokens, known tokens, log10 probability under add-one
@@ -140,13 +184,15 @@ class Model:
         seen = self.pair_counts(keys)
         share = np.maximum(seen - self.discount[np.minimum(seen, 3)], 0)[back] / np.maximum(total[before], 1)
         base = np.log10((count + 1) / (self.tokens + self.words + 1))[place]
-        model = np.log10(share + lower[before] * own[place])
+        model = np.log10(self.after_two(_contexts(number[place], starts), number[place], share + lower[before] * own[place]))
         return [sizes, *(np.add.reduceat(v, starts) for v in ((count > 0)[place].astype(np.int64), base, model))]
 
 
-def train(docs: DataFrame, text_col: str = "text", shard_tokens: int = 4_000_000) -> Model:
+def train(docs: DataFrame, text_col: str = "text", shard_tokens: int = 4_000_000, order: int = 3) -> Model:
     """Count and smooth the model of all texts; a shard holds the pairs of
-    about ``shard_tokens`` tokens."""
+    about ``shard_tokens`` tokens. A probability sees ``order`` - 1 words of context."""
+    if order not in (2, 3):
+        raise ValueError("order must be 2 or 3")
     spark = docs.sparkSession
     folder = os.path.join(run_dir(spark, "language_model"), "arrays")
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
@@ -199,6 +245,69 @@ def train(docs: DataFrame, text_col: str = "text", shard_tokens: int = 4_000_000
                 yield pa.RecordBatch.from_arrays([pa.array(plain.shard(keys, shards).astype(np.int32)), pa.array(keys),
                                                   pa.array(times.astype(np.int32))], ["shard", "pair", "count"])
 
+    def count_runs(batches):
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                hashes, lengths = token_hashes(part)
+                unique, place = np.unique(hashes, return_inverse=True)
+                number = plain.find_words(unique)[0][place]
+                context = _contexts(number, np.cumsum(lengths) - lengths)
+                keys, first, times = np.unique(_run_keys(context, number), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in (
+                    (keys.view(np.uint64) % np.uint64(shards)).astype(np.int32), keys, context[first], number[first].astype(np.int32),
+                    times.astype(np.int32))], ["shard", "run", "context", "word", "count"])
+
+    def write_runs(batches):
+        """Runs arrive sorted: add up repeats, store them, and pass on what they say about their pairs."""
+        table = _table(batches)
+        if table is None:
+            return
+        run, shard = table["run"].to_numpy(), table["shard"][0].as_py()
+        first = np.nonzero(np.append(True, run[1:] != run[:-1]))[0]
+        times = np.add.reduceat(table["count"].to_numpy().astype(np.int64), first)
+        context, word = table["context"].to_numpy()[first], table["word"].to_numpy()[first].astype(np.int64)
+        files = [write_array(folder, "runs", run[first]), write_array(folder, "run-counts", times.astype("<i4"))]
+        del table, run
+        of = np.bincount(np.minimum(times, 5), minlength=6)[1:5].tolist()
+        yield pa.RecordBatch.from_pylist([{"shard": shard, "pair": -1, "count": 0, **dict.fromkeys(_STATS[1:], 0), "files": files, "of": of}], runs_schema)
+        ending, before = np.unique(((context & 0xFFFFFFFF) << 32) | word, return_counts=True)
+        by_context = np.argsort(context, kind="stable")
+        context, times = context[by_context], times[by_context]
+        start = np.nonzero(np.append(True, context[1:] != context[:-1]))[0]
+        sums = [np.add.reduceat(v.astype(np.int64), start) for v in (times, times == 1, times == 2, times > 2)]
+        for pairs, values in ((ending, [before, *[np.zeros(len(ending), np.int64)] * 4]), (context[start], [np.zeros(len(start), np.int64), *sums])):
+            for at in range(0, len(pairs), 100_000):
+                part = pairs[at:at + 100_000]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(plain.shard(part, shards).astype(np.int32)), pa.array(part), *(pa.array(v[at:at + 100_000].astype(np.int32)) for v in values),
+                     pa.nulls(len(part), pa.list_(pa.string())), pa.nulls(len(part), pa.list_(pa.int64()))], schema=runs_schema)
+
+    def write_contexts(batches):
+        table = _table(batches)
+        if table is not None:
+            pair = table["pair"].to_numpy()
+            first = np.nonzero(np.append(True, pair[1:] != pair[:-1]))[0]
+            yield pa.RecordBatch.from_pylist([{"shard": table["shard"][0].as_py(), "files": [write_array(folder, "contexts", pair[first]), *(
+                write_array(folder, f"context-{k}", np.add.reduceat(table[k].to_numpy(), first).astype("<i4")) for k in _STATS[1:])]}])
+
+    runs_schema = pa.schema([("shard", pa.int32()), ("pair", pa.int64()), ("count", pa.int32()), *((k, pa.int32()) for k in _STATS[1:]),
+                             ("files", pa.list_(pa.string())), ("of", pa.list_(pa.int64()))])
+    run_files, context_files, run_discount = (), (), np.zeros(4)
+    if order == 3:
+        runs = written(texts.mapInArrow(count_runs, "shard int, run long, context long, word int, count int").repartitionById(
+            shards, F.col("shard")).sortWithinPartitions("run").mapInArrow(write_runs, ", ".join(
+                ["shard int, pair long, count int", *(f"{k} int" for k in _STATS[1:]), "files array<string>, of array<long>"])), "run_statistics")
+        stored = {r["shard"]: r for r in runs.where("pair < 0").select("shard", "files", "of").collect()}  # a row for each shard
+        run_files = tuple(tuple(stored[i]["files"]) if i in stored else (empty,) * 2 for i in range(shards))
+        run_discount = discounts(np.sum([r["of"] for r in stored.values()], axis=0))
+        held = written(runs.where("total > 0").select("shard", "pair", *_STATS[1:]).repartitionById(shards, F.col("shard")).sortWithinPartitions(
+            "pair").mapInArrow(write_contexts, "shard long, files array<string>"), "run_contexts")
+        of_shard = {r["shard"]: tuple(r["files"]) for r in held.collect()}  # a row for each shard
+        context_files = tuple(of_shard.get(i, (empty,) * 5) for i in range(shards))
+        pair_counts = runs.where("count > 0").select("shard", "pair", "count")
+    else:
+        pair_counts = texts.mapInArrow(count_pairs, "shard int, pair long, count int")
+
     def write_pairs(batches):
         """Pairs arrive sorted: add up repeats, store them, and pass on what they say about their words."""
         table = _table(batches)
@@ -224,7 +333,7 @@ def train(docs: DataFrame, text_col: str = "text", shard_tokens: int = 4_000_000
 
     stats_schema = pa.schema([("word", pa.int64()), *((s, pa.int64()) for s in _STATS),
                               ("files", pa.list_(pa.string())), ("of", pa.list_(pa.int64()))])
-    told = texts.mapInArrow(count_pairs, "shard int, pair long, count int").repartitionById(
+    told = pair_counts.repartitionById(
         shards, F.col("shard")).sortWithinPartitions("pair").mapInArrow(
         write_pairs, ", ".join(["word long", *(f"{s} long" for s in _STATS), "files array<string>", "of array<long>"]))
     told = written(told.groupBy("word").agg(*(F.sum(s).alias(s) for s in _STATS), F.first("files", True).alias("files"),
@@ -255,7 +364,8 @@ def train(docs: DataFrame, text_col: str = "text", shard_tokens: int = 4_000_000
         "word").mapInArrow(write_weights, "range long, files array<string>"), "weight_files")
     rest = {r["range"]: tuple(r["files"]) for r in weights.collect()}  # a row for each range
     return Model(tokens, words, unknown, discount,
-                 tuple((*f, *rest.get(i, (empty,) * 3)) for i, f in enumerate(word_files)), word_base, pair_files, plain.hot)
+                 tuple((*f, *rest.get(i, (empty,) * 3)) for i, f in enumerate(word_files)), word_base, pair_files, plain.hot,
+                 run_files, context_files, run_discount)
 
 
 _SCORES = StructType([StructField("n_tokens", LongType()), StructField("n_known", LongType()),
