@@ -1,7 +1,8 @@
 """Jobs over a data folder: each applies one operator to a whole table.
 
-A folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic)
-and ``benchmark`` (item_id, text) as ``<folder>/<name>.parquet``. Tokenizer
+A folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role, text) as
+``<folder>/<name>.parquet``. Tokenizer
 definitions are read from the folder in TOKENIZER_DIR unless one is given.
 """
 
@@ -12,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loggerlab.llm import (bpe, decontaminate, exact_dedup, language_model, pseudonyms, quality, secret_scan, simhash,
-                           token_files, toxicity)
+from loggerlab.llm import (bpe, decontaminate, exact_dedup, fill_in_middle, language_model, prefix_trie, pseudonyms, quality,
+                           secret_scan, simhash, token_counts, token_files, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,3 +103,26 @@ def token_file_index(spark: SparkSession, folder: str, tokenizer_folder: str | N
     """Write all documents' token ids to binary files and list where each document lies in them."""
     parts = token_files.write_corpus(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json", tokenizer_folder), end_token=2)
     return token_files.read_corpus(spark, parts)
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None, limit: int = 512) -> DataFrame:
+    """The number of tokens of every document, and whether it is over ``limit``."""
+    counts = token_counts.token_count(spark, F.col("text"), _tokenizer("byte_bpe_50k.json", tokenizer_folder))
+    return _table(spark, folder, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), counts.alias("n_tokens")).withColumn(
+        "over_limit", F.col("n_tokens") > limit)
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests
+    of the result and of the text restored from it."""
+    done = fill_in_middle.checked(fill_in_middle.arranged(_table(spark, folder, "documents")))
+    return done.select(F.col("id").cast("long").alias("doc_id"), F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       "output_sha256", "restored_sha256")
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """The tree of beginnings that conversations share, when each starts with up to
+    five turns of the first conversation of its hundred."""
+    return prefix_trie.shared_beginnings(
+        _table(spark, folder, "conversations"), base_of=lambda c: c - c % 100, head_of=lambda c: F.crc32(c.cast("string")) % 6, longest_head=5)
