@@ -33,9 +33,9 @@ def wrap_words(text: Column, width: int) -> Column:
     """Greedy word wrap: lines of at most width characters filled with whole
     space-separated words, a longer word alone on its line, joined by a
     newline; leading and trailing spaces dropped."""
-    # A line starts at a non-space, takes up to width characters and must end
-    # before a space or at the end; a word too long for any line is taken whole.
-    pattern = rf"\S.{{0,{width - 1}}}(?=\s|$)|\S+"
+    # A line starts and ends with a non-space, has up to width characters and must
+    # stand before a space or at the end; a word too long for any line is taken whole.
+    pattern = rf"\S(?:.{{0,{width - 2}}}\S)?(?=\s|$)|\S+"
     trimmed = F.trim(text)
     return F.when(
         trimmed.isNotNull(),

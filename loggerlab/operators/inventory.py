@@ -16,8 +16,10 @@ from pyspark.sql import types as T
 
 from loggerlab.functions.numbers import na_text, plain_number_text
 from loggerlab.functions.text import cut_with_ellipsis, normalize_name, station_label, wrap_words
-from loggerlab.operators.ordering import ordered_position
+from loggerlab.operators.ordering import ordered_position, sorted_slice
 
+#: Pages that end by this row are found without sorting the table.
+NEAR_ROWS = 10_000
 PAGE_SIZES = (5, 10, 25, 100)
 # Station ids are numbered within ranges of this many ids.
 ID_RANGE = 4096
@@ -172,8 +174,8 @@ def random_station(inv: DataFrame, year: int | None = None, seed: int = 0) -> Da
 def inventory_page(inv: DataFrame, order_by: str, page: int = 0, size: int = 5) -> DataFrame:
     """One page of the sorted list: ordered by ``order_by`` then the other
     columns in table order, ascending, nulls last; rows at positions
-    page*size+1 .. page*size+size. Only the rows up to the page are kept
-    per task (a bounded top-k), never the whole sorted table."""
+    page*size+1 .. page*size+size. Of the first pages, tasks keep only the rows up
+    to the page; deeper pages are cut out of the table sorted by ranges."""
     if size not in PAGE_SIZES:
         raise ValueError(f"size must be one of {PAGE_SIZES}")
     if order_by not in inv.columns:
@@ -183,6 +185,8 @@ def inventory_page(inv: DataFrame, order_by: str, page: int = 0, size: int = 5)
     order = [F.col(order_by).asc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in inv.columns if c != order_by
     ]
+    if (page + 1) * size > NEAR_ROWS:
+        return sorted_slice(inv, order, page * size + 1, size)
     top = inv.orderBy(*order).limit((page + 1) * size)
     numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     return numbered.where(F.col("position") > page * size).select("position", *inv.columns)

@@ -10,17 +10,18 @@ aggregate.
 
 from __future__ import annotations
 
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loggerlab.operators import daily, exposure, inventory, labels, quality, regimes, series, sites, thermal
+from loggerlab.operators import clock, daily, inventory, labels, quality, regimes, series, sites, thermal, trends
 from loggerlab.plans import files, season
+from loggerlab.plans.exposure import ExposureRun
 from loggerlab.plans.output import written
 from loggerlab.session import job_dir, run_dir
 from loggerlab.sources import csv_io, tables, uploads
+from loggerlab.streaming import exposure as stream_exposure
 from loggerlab.streaming import readings as stream_readings
 from loggerlab.streaming import uploads as stream_uploads
 
@@ -325,6 +326,12 @@ def summer_trends(spark: SparkSession, folder: str, unit: str = "F") -> DataFram
     return thermal.summer_trends(tables.readings(spark, folder), unit)
 
 
+def warming_rates(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """Degrees a year by which each station and the whole network warm, comparing
+    like dates, so that differing deployment periods do not distort it."""
+    return trends.warming_rates(tables.readings(spark, folder), unit)
+
+
 # ----------------------------------------------------------------- quality
 def repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings stored more than once (equal apart from reading_id)."""
@@ -352,6 +359,18 @@ def deployment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return quality.deployment_coverage(tables.readings(spark, folder))
 
 
+def hourly_series(spark: SparkSession, folder: str, unit: str = "F", max_gap_hours: float = 3) -> DataFrame:
+    """Every logger's temperature on full clock hours, with short gaps filled, so
+    that loggers with different intervals can be compared."""
+    return clock.hourly_series(tables.readings(spark, folder), unit, max_gap_hours)
+
+
+def sensor_glitches(spark: SparkSession, folder: str, jump: float = 8) -> DataFrame:
+    """Readings that jump away from the values just before and after: one of them
+    can decide a season's maximum and thermal class."""
+    return clock.sensor_glitches(tables.readings(spark, folder), jump)
+
+
 def late_readings(spark: SparkSession, folder: str, allowed_hours: float = 24) -> DataFrame:
     """Readings that arrived older than what their logger had delivered."""
     return quality.late_readings(tables.readings(spark, folder), allowed_hours)
@@ -500,38 +519,20 @@ def colocated_station_groups(spark: SparkSession, folder: str, radius_km: float
 
 
 # ------------------------------------------------------ models and regimes
-def _exposure_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the exposure model, record its held-out balanced accuracy
-    (trained on even station ids, scored on odd ones), save the model
-    trained on all labels and write the scores of every reading."""
-    root = run_dir(spark, "air_exposure_model")
-    rd = tables.readings(spark, folder)
-    feats = written(exposure.exposure_features(rd), "exposure_features",
-                    path=os.path.join(root, "features"))
-    cleaned = written(exposure.clean_labels(rd, tables.exposure_labels(spark, folder)), "clean_labels",
-                      path=os.path.join(root, "clean_labels"))
-    data = written(exposure.labelled(feats, cleaned), "exposure_training", path=os.path.join(root, "training"))
-    acc, tpr, tnr = exposure.held_out_accuracy(data, cleaned)
-    spark.createDataFrame(
-        [(float(acc), float(tpr), float(tnr))],
-        "balanced_accuracy double, true_positive_rate double, true_negative_rate double",
-    ).write.parquet(os.path.join(root, "held_out_metrics"))
-    logging.getLogger("loggerlab").info("held-out balanced accuracy %.4f", acc)
-    model = exposure.train(data)
-    model.write().save(os.path.join(root, "model"))
-    return written(exposure.score(model, feats), "exposure_scores",
-                   path=os.path.join(root, "scores"))
+def _exposure_run(spark: SparkSession, folder: str) -> ExposureRun:
+    """The exposure model's stages over this folder, shared by all jobs that use them."""
+    return ExposureRun(tables.readings(spark, folder), tables.exposure_labels(spark, folder), _state(spark, "air_exposure_model", folder))
 
 
 def air_exposure_model(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each reading was taken in air, by a model trained on the reviewers' labels."""
-    return _exposure_scores(spark, folder).select("reading_id", "p_exposed", "exposed_pred")
+    return _exposure_run(spark, folder).scores().select("reading_id", "p_exposed", "exposed_pred")
 
 
 def water_only_summaries(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
     """Station summaries after removing readings the exposure model marks as
     air, with how many readings were removed."""
-    air = _exposure_scores(spark, folder).where(F.col("exposed_pred"))
+    air = _exposure_run(spark, folder).scores().where(F.col("exposed_pred"))
     water = tables.readings(spark, folder).join(air.select("reading_id"), "reading_id", "left_anti")
     summ = daily.station_summary(daily.daily_stats(water, unit))
     removed = air.groupBy("year", "station_id").agg(F.count(F.lit(1)).alias("n_air_removed"))
@@ -540,6 +541,16 @@ def water_only_summaries(spark: SparkSession, folder: str, unit: str = "F") -> D
     return written(out, "water_only_summaries")
 
 
+def stream_exposure_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Loggers whose latest readings look like air, so that they can be put back
+    into the water: kept current by a streaming job that scores arriving
+    readings with the saved exposure model."""
+    src, model = tables.table_path(folder, "readings"), _exposure_run(spark, folder).model_path()
+    return _stream(spark, "stream_exposure_alerts", folder, [model],
+                   lambda st: stream_exposure.run_exposure_alerts(spark, src, st, model),
+                   stream_exposure.current_exposure_alerts)
+
+
 def thermal_regime_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
     """Station-seasons clustered by their summer temperature curves."""
     return regimes.thermal_regime_clusters(tables.readings(spark, folder), k)

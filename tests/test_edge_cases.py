@@ -5,7 +5,9 @@ All rows here are made up for the tests."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from loggerlab.functions.text import wrap_words
 from loggerlab.operators import daily, inventory, series, thermal
 from loggerlab.sources.tables import DEPLOYMENTS_SCHEMA, READINGS_SCHEMA
 
@@ -141,3 +143,18 @@ def test_time_differences_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert r.d == 2 * 3_600_000_000 + 250
     assert r.e == int((T(2021, 3, 14, 1, 30) - T(1970, 1, 1)).total_seconds()) * 1_000_000
+
+
+def test_wrapped_lines_have_no_outer_spaces(spark):
+    name = "x" * 38 + "  next " + "y" * 50
+    row = spark.createDataFrame([(name,)], "n string").select(wrap_words(F.col("n"), 40)).first()
+    assert row[0].split("\n") == ["x" * 38, "next", "y" * 50]
+
+
+def test_deep_pages_are_numbered_across_tasks(spark, monkeypatch):
+    rows = [(i, i * 7919 % 101, None if i % 9 == 0 else f"s{i % 50}") for i in range(400)]
+    inv = spark.createDataFrame(rows, "year int, station_id long, station_name string").repartition(5)
+    near = [inventory.inventory_page(inv, "station_name", page, 25).orderBy("position").collect() for page in (0, 7, 15, 16)]
+    monkeypatch.setattr(inventory, "NEAR_ROWS", 0)
+    deep = [inventory.inventory_page(inv, "station_name", page, 25).orderBy("position").collect() for page in (0, 7, 15, 16)]
+    assert near == deep and [len(p) for p in deep] == [25, 25, 25, 0]
