@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loggerlab.operators import clock, daily, inventory, labels, quality, regimes, series, sites, thermal, trends
+from loggerlab.operators import clock, daily, inventory, labels, quality, regimes, series, shifts, sites, thermal, trends
 from loggerlab.plans import files, season
 from loggerlab.plans.exposure import ExposureRun
 from loggerlab.plans.output import written
@@ -23,6 +23,7 @@ from loggerlab.session import job_dir, run_dir
 from loggerlab.sources import csv_io, tables, uploads
 from loggerlab.streaming import exposure as stream_exposure
 from loggerlab.streaming import readings as stream_readings
+from loggerlab.streaming import silence as stream_silence
 from loggerlab.streaming import uploads as stream_uploads
 
 # Part of every state folder name; changes when the layout of state changes.
@@ -371,6 +372,12 @@ def sensor_glitches(spark: SparkSession, folder: str, jump: float = 8) -> DataFr
     return clock.sensor_glitches(tables.readings(spark, folder), jump)
 
 
+def level_shifts(spark: SparkSession, folder: str, penalty: float = 50) -> DataFrame:
+    """Dates on which a logger's level changes lastingly against the other loggers,
+    as when it is moved, buried or left dry, so that its record can be split."""
+    return shifts.level_shifts(tables.readings(spark, folder), penalty)
+
+
 def late_readings(spark: SparkSession, folder: str, allowed_hours: float = 24) -> DataFrame:
     """Readings that arrived older than what their logger had delivered."""
     return quality.late_readings(tables.readings(spark, folder), allowed_hours)
@@ -504,6 +511,15 @@ def stream_heat_alerts(spark: SparkSession, folder: str, unit: str = "F",
                    stream_readings.current_heat_alerts)
 
 
+def silent_logger_alerts(spark: SparkSession, folder: str, silent_hours: float = 24) -> DataFrame:
+    """Loggers that stopped sending while others went on, so that they can be
+    checked before more of the season is lost: kept current by a streaming job."""
+    src = tables.table_path(folder, "readings")
+    return _stream(spark, "silent_logger_alerts", folder, [silent_hours],
+                   lambda st: stream_silence.run_silent_loggers(spark, src, st, silent_hours),
+                   lambda s, st: stream_silence.current_silent_loggers(s, st, silent_hours))
+
+
 def stream_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded data files loaded continuously; re-uploads replace earlier rows."""
     src = tables.table_path(folder, "upload_lines")
