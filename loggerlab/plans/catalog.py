@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loggerlab.operators import clock, daily, inventory, labels, quality, regimes, series, shifts, sites, thermal, trends
+from loggerlab.operators import clock, daily, inventory, labels, quality, regimes, series, shifts, sites, stretches, thermal, trends
 from loggerlab.plans import files, season
 from loggerlab.plans.exposure import ExposureRun
 from loggerlab.plans.output import written
@@ -378,6 +378,12 @@ def level_shifts(spark: SparkSession, folder: str, penalty: float = 50) -> DataF
     return shifts.level_shifts(tables.readings(spark, folder), penalty)
 
 
+def repeated_stretches(spark: SparkSession, folder: str, min_readings: int = 48, min_values: int = 10) -> DataFrame:
+    """Stretches of readings stored under two stations, also with shifted times: the
+    trace of a logger file saved under the wrong station."""
+    return stretches.repeated_stretches(tables.readings(spark, folder), min_readings, min_values)
+
+
 def late_readings(spark: SparkSession, folder: str, allowed_hours: float = 24) -> DataFrame:
     """Readings that arrived older than what their logger had delivered."""
     return quality.late_readings(tables.readings(spark, folder), allowed_hours)
