@@ -10,13 +10,15 @@ aggregate.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loggerlab.operators import clock, daily, inventory, labels, quality, regimes, series, shifts, sites, stretches, thermal, trends
-from loggerlab.plans import files, season
+from loggerlab.operators import (clock, clocks, completion, daily, inventory, labels, quality, regimes, series, shifts, sites,
+                                 stretches, thermal, trends)
+from loggerlab.plans import archive, files, season
 from loggerlab.plans.exposure import ExposureRun
 from loggerlab.plans.output import written
 from loggerlab.session import job_dir, run_dir
@@ -333,6 +335,12 @@ def warming_rates(spark: SparkSession, folder: str, unit: str = "F") -> DataFram
     return trends.warming_rates(tables.readings(spark, folder), unit)
 
 
+def heatwaves(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """Spells when a station runs far warmer than it usually does at that time of
+    year, so that heat stress shows in cold streams too."""
+    return trends.heatwaves(tables.readings(spark, folder), unit)
+
+
 # ----------------------------------------------------------------- quality
 def repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings stored more than once (equal apart from reading_id)."""
@@ -384,6 +392,22 @@ def repeated_stretches(spark: SparkSession, folder: str, min_readings: int = 48,
     return stretches.repeated_stretches(tables.readings(spark, folder), min_readings, min_values)
 
 
+def clock_offsets(spark: SparkSession, folder: str, radius_km: float = 100) -> DataFrame:
+    """Loggers whose clock was set wrong, by the hour at which their water is warmest
+    compared with loggers nearby."""
+    return clocks.clock_offsets(tables.readings(spark, folder), radius_km)
+
+
+def missing_day_estimates(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
+    """Every station's whole summer: measured daily means, and estimates from other
+    stations where it has none. The error on hidden days is written beside them."""
+    root = run_dir(spark, "missing_day_estimates")
+    means = written(completion.summer_means(tables.readings(spark, folder), unit), "summer_means", path=os.path.join(root, "summer_means"))
+    error = written(completion.held_out_error(means), "held_out_error", path=os.path.join(root, "held_out_error")).first()
+    logging.getLogger("loggerlab").info("error on hidden days: %s, of the stations' own means: %s", error["error"], error["error_of_own_mean"])
+    return written(completion.missing_day_estimates(means), "estimates", path=os.path.join(root, "estimates"))
+
+
 def late_readings(spark: SparkSession, folder: str, allowed_hours: float = 24) -> DataFrame:
     """Readings that arrived older than what their logger had delivered."""
     return quality.late_readings(tables.readings(spark, folder), allowed_hours)
@@ -563,6 +587,13 @@ def water_only_summaries(spark: SparkSession, folder: str, unit: str = "F") -> D
     return written(out, "water_only_summaries")
 
 
+def publish_clean_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish an archive of all usable water readings by season: repeats, unusable
+    values, glitches and air readings are taken out and reported with their reason."""
+    return archive.publish_clean_archive(
+        tables.readings(spark, folder), _exposure_run(spark, folder).scores(), _state(spark, "publish_clean_archive", folder))
+
+
 def stream_exposure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Loggers whose latest readings look like air, so that they can be put back
     into the water: kept current by a streaming job that scores arriving
