@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loggerlab.operators import (clock, clocks, completion, daily, inventory, labels, quality, regimes, series, shifts, sites,
-                                 stretches, thermal, trends)
+                                 stretches, summers, thermal, trends)
 from loggerlab.plans import archive, files, season
 from loggerlab.plans.exposure import ExposureRun
 from loggerlab.plans.output import written
@@ -341,6 +341,12 @@ def heatwaves(spark: SparkSession, folder: str, unit: str = "F") -> DataFrame:
     return trends.heatwaves(tables.readings(spark, folder), unit)
 
 
+def similar_summers(spark: SparkSession, folder: str, unit: str = "F", k: int = 5) -> DataFrame:
+    """For each station-season the ``k`` seasons of any station with the most similar
+    summer temperatures, even if warm spells came some days earlier or later."""
+    return summers.similar_summers(tables.readings(spark, folder), unit, k)
+
+
 # ----------------------------------------------------------------- quality
 def repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings stored more than once (equal apart from reading_id)."""
