@@ -42,3 +42,10 @@ def noon(date_col="date") -> Column:
     """12:00:00 of a date as TIMESTAMP_NTZ."""
     d = F.col(date_col) if isinstance(date_col, str) else date_col
     return d.cast("timestamp_ntz") + F.expr("INTERVAL 12 HOURS")
+
+
+def from_micros(m: Column) -> Column:
+    """The wall-clock time that ``epoch_micros`` gives ``m`` for."""
+    day = F.floor(m / MICROS_PER_DAY)
+    rest = (m - day * MICROS_PER_DAY).cast("decimal(18,0)") / 1_000_000
+    return F.date_add(F.lit(EPOCH_DATE).cast("date"), day.cast("int")).cast("timestamp_ntz") + F.make_dt_interval(secs=rest.cast("decimal(18,6)"))

@@ -19,12 +19,6 @@ def _too_long(start: Column, end: Column, hours: float) -> Column:
     return micros_between(start, end) > F.lit(int(hours * MICROS_PER_HOUR))
 
 
-def day_times(rd: DataFrame) -> DataFrame:
-    """Each logger's different times of each day, in order."""
-    return rd.where("date_time is not null").groupBy(*LOGGER_KEYS, F.to_date("date_time").alias("day")).agg(
-        F.sort_array(F.collect_set("date_time")).alias("times"))
-
-
 def day_silences(days: DataFrame, hours: float) -> DataFrame:
     """(logger, day, first, last, silences) from ``day_times``."""
     steps = F.transform(F.sequence(F.lit(2), F.size("times")), lambda i: F.struct(

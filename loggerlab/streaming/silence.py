@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loggerlab.operators import silence
 from loggerlab.operators.ordering import join_on_keys
-from loggerlab.operators.quality import LOGGER_KEYS
+from loggerlab.operators.quality import LOGGER_KEYS, day_times
 from loggerlab.streaming import changelog
 from loggerlab.streaming.readings import readings_stream, start_stream
 
@@ -36,7 +36,7 @@ def run_silent_loggers(spark: SparkSession, source: str, state: str, silent_hour
         current = changelog.latest(spark, days, DAY_SCHEMA, [*LOGGER_KEYS, "day"])
         keep_loggers(silence.logger_silences(join_on_keys(current, touched, LOGGER_KEYS, "left_semi"), silent_hours), epoch)
 
-    return start_stream(silence.day_times(readings_stream(spark, source, max_files)), state, sink, once, "silent_loggers")
+    return start_stream(day_times(readings_stream(spark, source, max_files)), state, sink, once, "silent_loggers")
 
 
 def current_silent_loggers(spark: SparkSession, state: str, silent_hours: float = 24) -> DataFrame:

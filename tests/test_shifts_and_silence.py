@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loggerlab.operators import shifts, silence
+from loggerlab.operators.quality import day_times
 from loggerlab.sources import tables
 from loggerlab.streaming import silence as live
 
@@ -88,7 +89,7 @@ def test_silences_follow_late_rows_and_a_stop(spark, root, tmp_path):
         live.run_silent_loggers(spark, str(landing), state, 20, max_files=1, compact_every=2).awaitTermination()
         seen.append(live.current_silent_loggers(spark, state, 20))
         seen[-1] = {tuple(r) for r in seen[-1].collect()}
-    whole = silence.logger_silences(silence.day_silences(silence.day_times(rd), 20), 20)
+    whole = silence.logger_silences(silence.day_silences(day_times(rd), 20), 20)
     want = [tuple(r) for r in silence.silence_alerts(whole, 20).collect()]
     assert seen[1] == set(want) and len(want) == len(seen[1])
     assert seen[0] - seen[1]
