@@ -95,11 +95,11 @@ def fit_weights(x: Sparse, y: np.ndarray, change: Sparse, fairness: float, ridge
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
-          max_rows: int = 20_000, max_features: int = 1_000, fairness: float = 1.0,
+          max_rows: int = 20_000, fairness: float = 1.0,
           identity_terms: list[list[str]] | None = None) -> LinearModel:
     """Fit on at most ``max_rows`` labelled documents, chosen by a hash of
-    their id. The ``max_features`` features that tell the labels apart best
-    are counted over these documents in Spark."""
+    their id. Every feature that tells the labels apart for certain gets a
+    weight; features are counted over these documents in Spark."""
     groups = IDENTITY_TERMS if identity_terms is None else identity_terms
     terms = {t for g in groups for t in g}
     chosen = labels.where(F.col(label).isNotNull()).select(
@@ -122,7 +122,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str
     odds = F.log((F.col("p") + 0.5) / (positive + 1)) - F.log((F.col("q") + 0.5) / (n - positive + 1))
     # How far the odds differ for certain: less twice the standard error.
     strength = F.abs(odds) - 2 * F.sqrt(1 / (F.col("p") + 0.5) + 1 / (F.col("q") + 0.5))
-    names = [r[0] for r in seen.orderBy(strength.desc(), "feature").limit(max_features).select("feature").collect()]
+    names = [r[0] for r in seen.where(strength > 0).select("feature").orderBy("feature").collect()]
     place = {f: i for i, f in enumerate(names)}
 
     @F.arrow_udf("array<array<int>>")
