@@ -19,13 +19,14 @@ empty table gives an empty result; extra columns pass through unchanged.
 from __future__ import annotations
 
 import functools
-import itertools
 import json
 import math
+from array import array
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,10 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 #: Different words a task remembers with their ids.
 REMEMBERED = 700_000
+#: Pairs of tokens of which it remembers whether they can stand side by side.
+PAIRS_REMEMBERED = 500_000
+#: Tokens that are decoded in one go.
+SLICE = 1 << 20
 #: How a text is cut into words before merging: English contractions, letters,
 #: digits or other signs with a space before them, and white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -58,13 +63,14 @@ class BytePairs:
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.bytes_of = {i: raw[t] for t, i in ids.items()} | {i: t.encode() for t, i in self.special.items()}
         self.id_of = {raw[t]: i for t, i in ids.items()}
-        self.merged: dict[tuple[int, int], int] = {}
+        self.merged: dict[int, int] = {}
         self.made_of: dict[int, tuple[int, int, int]] = {}
         for rank, pair in enumerate(data["model"]["merges"]):
             a, b = pair if isinstance(pair, list) else pair.split(" ")
-            self.merged[ids[a], ids[b]] = rank
+            self.merged[ids[a] << 32 | ids[b]] = rank
             self.made_of.setdefault(ids[a + b], (rank, ids[a], ids[b]))
-        self.beside: dict[tuple[int, int], bool] = {}
+        self.beside: dict[int, bool] = {}
+        self.edges: dict[int, dict[int, list[tuple[int, float]]]] = {1: {}, 2: {}}
         self.automaton = ahocorasick.Automaton()
         for i in sorted(self.id_of.values(), key=lambda i: len(self.bytes_of[i])):
             # A token that its own merges would not give can never be in a result.
@@ -72,40 +78,43 @@ class BytePairs:
                 self.automaton.add_word(self.bytes_of[i].decode("latin-1"), i)
         self.automaton.make_automaton()
         self.shorter: dict[int, int] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
         last = max(self.bytes_of) + 1
+        self.sizes = [len(self.bytes_of.get(i, b"")) for i in range(last)]
         self.offsets = np.zeros(last + 1, np.int64)
-        np.cumsum([len(self.bytes_of.get(i, b"")) for i in range(last)], out=self.offsets[1:])
+        np.cumsum(self.sizes, out=self.offsets[1:])
         self.blob = np.frombuffer(b"".join(self.bytes_of.get(i, b"") for i in range(last)), np.uint8)
         self.pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The pieces that lie at the right (2) or left (1) edge of a token
         while it is merged, each with the rank of the merge that uses it up."""
-        pieces, used = [(token, math.inf)], self.made_of.get(token)
-        while used:
-            pieces.append((used[side], used[0]))
-            used = self.made_of.get(used[side])
+        pieces = self.edges[side].get(token)
+        if pieces is None:
+            pieces, used = [(token, math.inf)], self.made_of.get(token)
+            while used:
+                pieces.append((used[side], used[0]))
+                used = self.made_of.get(used[side])
+            self.edges[side][token] = pieces
         return pieces
 
     def _joined_before(self, a: int, b: int, limit: float = math.inf) -> bool:
         """Whether a merge across the border of ``a`` and ``b`` comes before
         ``limit`` and before either piece is used up. Of equal ranks the left goes first."""
-        left = self._edge(b, 1)
+        left, merged = self._edge(b, 1), self.merged
         for piece, gone in self._edge(a, 2):
+            start = piece << 32
             for other, other_gone in left:
-                rank = self.merged.get((piece, other))
+                rank = merged.get(start | other)
                 if rank is not None and rank < limit and rank < gone and rank <= other_gone:
                     return True
         return False
 
     def _can_follow(self, a: int, b: int) -> bool:
-        pair = (a, b)
-        answer = self.beside.get(pair)
-        if answer is None:
-            if len(self.beside) > 1_000_000:
-                self.beside.clear()
-            answer = self.beside[pair] = not self._joined_before(a, b)
+        """Work out whether ``b`` can stand behind ``a``, and remember it."""
+        if len(self.beside) > PAIRS_REMEMBERED:
+            self.beside.clear()
+        answer = self.beside[a << 32 | b] = not self._joined_before(a, b)
         return answer
 
     def _next_shorter(self, token: int) -> int:
@@ -120,49 +129,52 @@ class BytePairs:
             self.shorter[token] = found
         return found
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        raw = word.encode()
-        whole = self.id_of.get(raw)
-        text = raw.decode("latin-1")
-        if whole is not None and text in self.automaton:
-            return (whole,)
+    def encode_word(self, word: str) -> list[int]:
+        text = word.encode().decode("latin-1")
+        whole = self.automaton.get(text, None)
+        if whole is not None:
+            return [whole]
+        sizes, beside = self.sizes, self.beside
         longest = [0] * len(text)
         for end, token in self.automaton.iter(text):
-            longest[end + 1 - len(self.bytes_of[token])] = token
-        lengths, open_end = self.bytes_of, [True] * (len(text) + 1)
+            longest[end + 1 - sizes[token]] = token
+        dead_ends: set[int] = set()
         out: list[int] = []
         at, token = 0, longest[0]
         while True:
-            end = at + len(lengths[token])
-            if open_end[end] and (not out or self._can_follow(out[-1], token)):
-                out.append(token)
-                if end == len(text):
-                    return tuple(out)
-                at, token = end, longest[end]
-                continue
+            end = at + sizes[token]
+            if end not in dead_ends:
+                fits = beside.get(out[-1] << 32 | token) if out else True
+                if fits or fits is None and self._can_follow(out[-1], token):
+                    out.append(token)
+                    if end == len(text):
+                        return out
+                    at, token = end, longest[end]
+                    continue
             token = self._next_shorter(token)
             if token < 0:
-                open_end[at] = False
+                dead_ends.add(at)
                 token = out.pop()
-                at -= len(lengths[token])
+                at -= sizes[token]
 
-    def encode(self, text: str) -> list[tuple[int, ...]]:
-        """The ids of every word; together they are the ids of the text."""
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, as 32-bit integers one after another."""
         parts = self.pattern.split(text) if self.pattern and any(s in text for s in self.special) else [text]
-        out = []
+        known, out = self.known, []
         for part in parts:
             if part in self.special:
-                out.append((self.special[part],))
+                out.append(array("i", [self.special[part]]).tobytes())
                 continue
             words = WORDS.findall(part)
-            known = self.known
-            for word in set(words):
-                if word not in known:
-                    known[word] = self.encode_word(word)
-            out += [known[w] for w in words]
-            if len(known) > REMEMBERED:
-                known.clear()
-        return out
+            try:
+                out.append(b"".join([known[w] for w in words]))
+            except KeyError:
+                if len(known) > REMEMBERED:
+                    known.clear()
+                for word in set(words).difference(known):
+                    known[word] = array("i", self.encode_word(word)).tobytes()
+                out.append(b"".join([known[w] for w in words]))
+        return b"".join(out)
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
         """The texts of several lists of ids, laid end to end; ``ends`` has where each list ends."""
@@ -190,21 +202,20 @@ class TextCodec:
         @F.arrow_udf(ArrayType(IntegerType()))
         def encode(texts: pa.Array) -> pa.Array:
             coder = _coder(definition.value)
-            flat, ends = [], [0]
-            for at in range(0, len(texts), 200):
-                rows = [coder.encode(t or "") for t in texts.slice(at, 200).to_pylist()]
-                ids = [np.fromiter(itertools.chain.from_iterable(row), np.int32) for row in rows]
-                flat.append(np.concatenate(ids))
-                ends += [ends[-1] + n for n in itertools.accumulate(map(len, ids))]
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *flat])))
+            ids = [coder.encode(t.as_py() or "") for t in texts]
+            ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
         @F.arrow_udf(StringType())
         def decode(ids: pa.Array) -> pa.Array:
             coder = _coder(definition.value)
-            out = []
-            for at in range(0, len(ids), 200):
-                part = ids.slice(at, 200)
-                out += coder.decode(part.flatten().to_numpy(), np.cumsum([len(x) if x.is_valid else 0 for x in part]))
+            lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+            # Rows that start in the same slice of tokens are decoded together.
+            slices, out = (np.cumsum(lengths) - lengths) // SLICE, []
+            for part in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(slices)) + 1):
+                if len(part):
+                    rows = ids.slice(part[0], len(part))
+                    out += coder.decode(rows.flatten().to_numpy(), np.cumsum(lengths[part]))
             return pa.array(out, pa.string())
 
         self._encode, self._decode = encode, decode
