@@ -162,7 +162,7 @@ def checked(pieces: DataFrame) -> DataFrame:
                     continue
                 rows.append((*piece, part, None))
                 size += len(piece[7])
-                if size > 4 << 20:
+                if size > 4 << 20 or len(rows) > 10_000:
                     yield _batch(rows, routed)
                     rows, size = [], 0
             rows.append((*piece[:6], 0, "", len(original), digest.hexdigest()))
