@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from loggerlab.functions.bands import temp_column
 from loggerlab.functions.numbers import exact_sum
+from loggerlab.operators.ordering import ordered_position
 from loggerlab.plans.output import written
 
 #: Days from June 1 to August 31, and how far apart paired days may lie.
@@ -92,7 +93,9 @@ def summer_curves(rd: DataFrame, unit: str = "F") -> DataFrame:
 def similar_summers(rd: DataFrame, unit: str = "F", k: int = 5, block: int = BLOCK) -> DataFrame:
     """For each station-season its ``k`` nearest others, by ``rank`` from 1."""
     curves = written(summer_curves(rd, unit), "summer_curves")
-    n_blocks = max(1, -(-curves.count() // block))
+    placed = ordered_position(curves, ["level", "year", "station_id"], name="_place", buckets=[F.floor("level")])
+    # Full blocks of neighbours in level, however many tasks there are; only the last is shorter.
+    dealt = placed.withColumn("_block", F.floor((F.col("_place") - 1) / block)).repartition("_block").sortWithinPartitions("_block", "_place")
 
     def build(batches):
         """One row for each block, with the nearest seasons within it."""
@@ -116,7 +119,7 @@ def similar_summers(rd: DataFrame, unit: str = "F", k: int = 5, block: int = BLO
     numbers = pa.list_(pa.float64())
     schema = pa.schema([("block", pa.string()), ("seasons", pa.list_(pa.struct(list(_PAIR)[:2]))), ("temps", numbers), ("reach", numbers),
                         ("farthest", pa.float64()), *((c, numbers) for c in ("lowest", "highest", "low", "high")), ("near", pa.list_(pa.struct(list(_PAIR))))])
-    blocks = written(curves.repartitionByRange(n_blocks, "level", "year", "station_id").sortWithinPartitions("level", "year", "station_id").mapInArrow(
+    blocks = written(dealt.mapInArrow(
         build, from_arrow_schema(schema)), "summer_blocks")
     within = blocks.select(F.explode("near").alias("f")).select("f.*")
 
