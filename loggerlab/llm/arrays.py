@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs as pafs
 
 
@@ -52,6 +53,21 @@ def map_array(uri: str, dtype: str) -> np.ndarray:
         return np.memmap(copy, dtype, "r")
 
 
+def pack_sorted(columns: list[np.ndarray]) -> bytes:
+    """Columns of whole numbers under 2^32, the first one ascending, in few bytes:
+    bytes of the same place value lie side by side, which compresses well."""
+    table = np.array([np.diff(columns[0], prepend=0), *columns[1:]]).astype("<u4")
+    return zstandard.compress(np.ascontiguousarray(table.view(np.uint8).reshape(-1, 4).T).tobytes())
+
+
+def unpack_sorted(packed: bytes, columns: int) -> np.ndarray:
+    """What ``pack_sorted`` packed, a row for each column."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    table = np.ascontiguousarray(planes.T).view("<u4").reshape(columns, -1)
+    table[0] = np.cumsum(table[0])
+    return table
+
+
 def text_slices(texts: pa.Array, size_limit: int = 8 << 20) -> Iterator[list[bytes]]:
     """The texts as lists of UTF-8 strings of ``size_limit`` bytes or so each, to bound a task's memory."""
     part, size = [], 0

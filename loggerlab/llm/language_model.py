@@ -13,10 +13,10 @@ word follows; and that with an equal share for every word and one unknown word.
 With order 2 a word sees only the one before, and pairs count as often as they occur.
 
 A word is stored by its 64-bit hash; its number is its place among the sorted
-hashes, and a pair is the two numbers in one 64-bit key. The pairs are dealt
-into shards by the first word; a word so frequent that it would fill a shard
-has its pairs spread over all of them. A run of three words is stored by a 64-bit
-hash, which also decides its shard.
+hashes. Runs are dealt into shards by their middle word, so that one task sees all
+runs of a pair of words, and all words before a following pair. A word so frequent
+that it would fill a shard has its runs spread by the word before it as well, and by
+the whole run if both are frequent; only what these shards know in part is merged.
 
 A null text counts as empty: it is just the end token. Repeated rows count
 (and score) as often as they occur. Without training texts every probability
@@ -37,11 +37,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from loggerlab.llm.arrays import map_array, text_slices, write_array
+from loggerlab.llm.arrays import map_array, pack_sorted, text_slices, unpack_sorted, write_array
 from loggerlab.plans.output import written
 from loggerlab.session import run_dir
 
 _STATS = ["contexts", "total", "once", "twice", "more"]
+#: Runs of a pair that are added up when they are looked up; sums are stored for pairs with more.
+FEW = 4
+_LOW = 0xFFFFFFFF
+#: What a row that counting tasks pass on is about.
+_FILES, _WORD, _CONTEXT, _PAIR = range(4)
 
 
 def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,25 +73,64 @@ def _contexts(number: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.where((one >= 0) & (two >= 0), (two << 32) | one, -1)
 
 
-def _run_keys(context: np.ndarray, number: np.ndarray) -> np.ndarray:
-    return _mix(_mix(_mix(context)) + number.astype(np.uint64)).view(np.int64)
+def _lower_bound(stored: np.ndarray, first: np.ndarray, last: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value stands, or would stand, in its own sorted stretch of ``stored``."""
+    for _ in range(int((last - first).max(initial=0)).bit_length()):
+        middle = (first + last) >> 1
+        less = (first < last) & (stored[np.minimum(middle, len(stored) - 1)] < wanted)
+        first, last = np.where(less, middle + 1, first), np.where(less, last, middle)
+    return first
 
 
-def _look_up(files, shard: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """What the shards' arrays hold for each of the sorted keys, a row for each array; 0 for missing keys."""
-    out = np.zeros((len(files[0]) - 1, len(keys)), np.int64)
+def _by_shard(shard: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Each shard that occurs, with its rows in order."""
     order = np.argsort(shard, kind="stable")
-    cuts = np.searchsorted(shard[order], range(len(files) + 1))
-    for names, a, b in zip(files, cuts, cuts[1:]):
-        stored, rows = map_array(names[0], "<i8"), order[a:b]
-        if len(rows) and len(stored):
+    found, start = np.unique(shard[order], return_index=True)
+    return list(zip(found.tolist(), np.split(order, start[1:])))
+
+
+def _sums(times: np.ndarray, start: np.ndarray) -> list[np.ndarray]:
+    """For each stretch: the sum of its counts, and how many of them are 1, 2 and more."""
+    return [np.add.reduceat(v.astype(np.int64), start) for v in (times, times == 1, times == 2, times > 2)]
+
+
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Where each different one of the sorted keys starts."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+
+
+def _count_of_counts(times: np.ndarray) -> list[int]:
+    return np.bincount(np.minimum(times, 5), minlength=6)[1:5].tolist()
+
+
+def _look_up(files, keys: np.ndarray) -> np.ndarray:
+    """What the merged shards hold for each key, a row for each array; 0 for missing keys."""
+    out = np.zeros((len(files[0]) - 1, len(keys)), np.int64)
+    for shard, rows in _by_shard(_mix(keys) % np.uint64(len(files))) if len(keys) else ():
+        stored = map_array(files[shard][0], "<i8")
+        if len(stored):
             at = np.minimum(np.searchsorted(stored, keys[rows]), len(stored) - 1)
             there = stored[at] == keys[rows]
-            for values, name in zip(out, names[1:]):
-                values[rows] = np.where(there, map_array(name, "<i4")[at], 0)
+            for values, name in zip(out, files[shard][1:]):
+                values[rows] = np.where(there, map_array(name, "<i8")[at], 0)
     return out
 
 
+def _write_counts(folder: str, name: str, times: np.ndarray) -> list[str]:
+    """Store counts in a byte each; those over 254 also with their places."""
+    large = np.flatnonzero(times > 254)
+    return [write_array(folder, name, np.minimum(times, 255).astype(np.uint8)),
+            write_array(folder, f"{name}-places", large), write_array(folder, f"{name}-large", times[large].astype("<i8"))]
+
+
+def _read_counts(files, at: np.ndarray) -> np.ndarray:
+    times = map_array(files[0], "u1")[at].astype(np.int64)
+    large = times == 255
+    if large.any():
+        times[large] = map_array(files[2], "<i8")[np.searchsorted(map_array(files[1], "<i8"), at[large])]
+    return times
+
+
 def _table(batches) -> pa.Table | None:
     rows = [b for b in batches if b.num_rows]
     return pa.Table.from_batches(rows) if rows else None
@@ -112,13 +156,15 @@ class Model:
     #: Files of each range of word hashes: hash, count, total after the word, weight of the lower order, own probability.
     word_files: tuple[tuple[str, ...], ...] = ()
     word_base: tuple[int, ...] = ()
-    #: Files of each shard of pairs: key, count.
-    pair_files: tuple[tuple[str, str], ...] = ()
-    hot: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
-    #: Files of each shard of runs of three words (key, count), and of the pairs before a
-    #: third word (key, total, how many counts are 1, 2 and more); none with order 2.
-    run_files: tuple[tuple[str, ...], ...] = ()
+    #: Files of each shard: middle words, where the runs and the pairs of each start, the runs
+    #: (word before and word after), their counts (3 files), second words of pairs, their counts (3 files).
+    shard_files: tuple[tuple[str, ...], ...] = ()
+    #: Files of merged sums: pairs before a third word (key, total, how many counts are 1, 2 and more) ...
     context_files: tuple[tuple[str, ...], ...] = ()
+    #: ... and pairs that start with a frequent word (key, count).
+    pair_files: tuple[tuple[str, ...], ...] = ()
+    hot: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    order: int = 3
     run_discount: np.ndarray = field(default_factory=lambda: np.zeros(4))
 
     def find_words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,28 +190,86 @@ class Model:
                 out[a:b] = map_array(files[kind], "<f8")[number[a:b] - base]
         return out
 
-    def shard(self, keys: np.ndarray, shards: int) -> np.ndarray:
-        first = keys >> 32
-        return (_mix(np.where(np.isin(first, self.hot), keys, first)) % np.uint64(shards)).astype(np.int64)
+    def shard(self, before: np.ndarray, middle: np.ndarray, word: np.ndarray, shards: int) -> np.ndarray:
+        """Where runs of three words are stored."""
+        hot = np.isin(middle, self.hot)
+        key = np.where(hot, _mix((before << 32) | middle), middle.astype(np.uint64))
+        key = np.where(hot & (np.isin(before, self.hot) | (self.order == 2)), _mix(key) + word.astype(np.uint64), key)
+        return (_mix(key) % np.uint64(shards)).astype(np.int64)
+
+    def _stretch(self, files, starts: int, middle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From where to where a shard's runs (1) or pairs (2) of each middle word go."""
+        heads, start = map_array(files[0], "<i4"), map_array(files[starts], "<i4")
+        at = np.minimum(np.searchsorted(heads, middle.astype(np.int32)), len(heads) - 1)
+        first = start[at].astype(np.int64)
+        return first, np.where(heads[at] == middle, start[at + 1], first)
 
     def pair_counts(self, keys: np.ndarray) -> np.ndarray:
-        """How often each of the sorted pairs occurred."""
-        if not self.pair_files:
-            return np.zeros(len(keys), np.int64)
-        return _look_up(self.pair_files, self.shard(keys, len(self.pair_files)), keys)[0]
+        """The count of each pair: how many different words come before it, or with order 2 how often it occurs."""
+        out = np.zeros(len(keys), np.int64)
+        if not self.shard_files:
+            return out
+        first, second = keys >> 32, keys & _LOW
+        hot = np.isin(first, self.hot)
+        out[hot] = _look_up(self.pair_files, keys[hot])[0]
+        rest = np.flatnonzero(~hot & (keys >= 0))
+        for shard, part in _by_shard(self.shard(first[rest], first[rest], second[rest], len(self.shard_files))):
+            files, rows = self.shard_files[shard], rest[part]
+            stored = map_array(files[7], "<i4")
+            if len(stored):
+                start, end = self._stretch(files, 2, first[rows])
+                at = _lower_bound(stored, start, end, second[rows])
+                there = np.flatnonzero(at < end)
+                there = there[stored[at[there]] == second[rows[there]]]
+                out[rows[there]] = _read_counts(files[8:11], at[there])
+        return out
 
     def after_two(self, context: np.ndarray, number: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probability of each word after two others, given its probability after one."""
-        if not self.run_files:
+        if self.order < 3 or not self.shard_files:
             return lower
-        keys, back = np.unique(_run_keys(context, number), return_inverse=True)
-        shards = len(self.run_files)
-        seen = _look_up(self.run_files, (keys.view(np.uint64) % np.uint64(shards)).astype(np.int64), keys)[0][back]
-        seen = np.where((context >= 0) & (number >= 0), seen, 0)
-        pairs, back = np.unique(context, return_inverse=True)
-        total, *kinds = _look_up(self.context_files, self.shard(pairs, shards), pairs)
-        spare = np.where(total > 0, self.run_discount[1:] @ np.array(kinds) / np.maximum(total, 1), 1.0)
-        return np.maximum(seen - self.run_discount[np.minimum(seen, 3)], 0) / np.maximum(total, 1)[back] + spare[back] * lower
+        pairs, of = np.unique(context, return_inverse=True)
+        runs, back = np.unique((of << 32) | (number + 1), return_inverse=True)
+        of, word = runs >> 32, (runs & _LOW) - 1
+        before, middle = pairs >> 32, pairs & _LOW
+        seen, sums = np.zeros(len(runs), np.int64), np.zeros((4, len(pairs)), np.int64)
+        spread = np.isin(middle, self.hot) & np.isin(before, self.hot)
+        many = spread & (pairs >= 0)
+        shards = len(self.shard_files)
+
+        whole = np.flatnonzero(~spread & (pairs >= 0))
+        for shard, part in _by_shard(self.shard(before[whole], middle[whole], middle[whole], shards)):
+            files, rows = self.shard_files[shard], whole[part]
+            stored = map_array(files[3], "<i8")
+            if len(stored):
+                start, end = self._stretch(files, 1, middle[rows])
+                at = _lower_bound(stored, start, end, before[rows] << 32)
+                for _ in range(FEW + 1):
+                    there = at < end
+                    rows, at, end = rows[there], at[there], end[there]
+                    there = stored[at] >> 32 == before[rows]
+                    rows, at, end = rows[there], at[there], end[there]
+                    times = _read_counts(files[4:7], at)
+                    sums[:, rows] += np.array([times, times == 1, times == 2, times > 2])
+                    at = at + 1
+                many[rows] = True  # these have more than FEW runs
+        sums[:, many] = _look_up(self.context_files, pairs[many])
+
+        known = np.flatnonzero((word >= 0) & (sums[0] > 0)[of])
+        for shard, part in _by_shard(self.shard(before[of[known]], middle[of[known]], word[known], shards)):
+            files, rows = self.shard_files[shard], known[part]
+            stored, wanted = map_array(files[3], "<i8"), (before[of[rows]] << 32) | word[rows]
+            if len(stored):
+                start, end = self._stretch(files, 1, middle[of[rows]])
+                at = _lower_bound(stored, start, end, wanted)
+                there = np.flatnonzero(at < end)
+                there = there[stored[at[there]] == wanted[there]]
+                seen[rows[there]] = _read_counts(files[4:7], at[there])
+
+        total = np.maximum(sums[0], 1)
+        spare = np.where(sums[0] > 0, self.run_discount[1:] @ sums[1:] / total, 1.0)
+        share = np.maximum(seen - self.run_discount[np.minimum(seen, 3)], 0) / total[of]
+        return share[back] + spare[of[back]] * lower
 
     def score(self, texts: list[bytes]) -> list[np.ndarray]:
         """For each text: tokens, known tokens, log10 probability under add-one
@@ -189,7 +293,7 @@ class Model:
 
 
 def train(docs: DataFrame, text_col: str = "text", shard_tokens: int = 4_000_000, order: int = 3) -> Model:
-    """Count and smooth the model of all texts; a shard holds the pairs of
+    """Count and smooth the model of all texts; a shard holds the runs of
     about ``shard_tokens`` tokens. A probability sees ``order`` - 1 words of context."""
     if order not in (2, 3):
         raise ValueError("order must be 2 or 3")
@@ -231,118 +335,111 @@ def train(docs: DataFrame, text_col: str = "text", shard_tokens: int = 4_000_000
     shards = max(1, -(-tokens // shard_tokens))
     frequent = np.sort(np.array([r[0] for r in counts.where(F.col("count") > tokens / (4 * shards)).select("word").collect()], np.int64))
     plain = Model(tokens, words, word_files=word_files, word_base=word_base)
-    plain = Model(tokens, words, word_files=word_files, word_base=word_base, hot=plain.find_words(frequent)[0])
-
-    def count_pairs(batches):
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                hashes, lengths = token_hashes(part)
-                unique, place = np.unique(hashes, return_inverse=True)
-                number = plain.find_words(unique)[0][place]
-                before = np.roll(number, 1)
-                before[np.cumsum(lengths) - lengths] = number[-1]
-                keys, times = np.unique((before << 32) | number, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(plain.shard(keys, shards).astype(np.int32)), pa.array(keys),
-                                                  pa.array(times.astype(np.int32))], ["shard", "pair", "count"])
+    plain = Model(tokens, words, word_files=word_files, word_base=word_base, hot=np.sort(plain.find_words(frequent)[0]), order=order)
 
     def count_runs(batches):
+        """Runs of each slice of texts, packed for each shard. With order 2 the word before the pair is left out."""
         for batch in batches:
             for part in text_slices(batch["text"]):
                 hashes, lengths = token_hashes(part)
                 unique, place = np.unique(hashes, return_inverse=True)
                 number = plain.find_words(unique)[0][place]
                 context = _contexts(number, np.cumsum(lengths) - lengths)
-                keys, first, times = np.unique(_run_keys(context, number), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(v) for v in (
-                    (keys.view(np.uint64) % np.uint64(shards)).astype(np.int32), keys, context[first], number[first].astype(np.int32),
-                    times.astype(np.int32))], ["shard", "run", "context", "word", "count"])
-
-    def write_runs(batches):
-        """Runs arrive sorted: add up repeats, store them, and pass on what they say about their pairs."""
-        table = _table(batches)
-        if table is None:
+                pair, of = np.unique(((context & _LOW) << 32) | (context >> 32 if order == 3 else 0), return_inverse=True)
+                run, times = np.unique((of << 32) | number, return_counts=True)
+                middle, before, word = pair[run >> 32] >> 32, pair[run >> 32] & _LOW, run & _LOW
+                dealt = _by_shard(plain.shard(before, middle, word, shards))
+                yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in dealt], pa.int32()), pa.array([pack_sorted(
+                    [v[rows] for v in (middle, before, word, times)]) for _, rows in dealt], pa.binary())], ["shard", "runs"])
+
+    def passed_on(kind, keys, values):
+        """Rows about words or pairs; those about pairs name the shard that merges them."""
+        for at in range(0, len(keys), 100_000):
+            part = keys[at:at + 100_000]
+            shard = (_mix(part) % np.uint64(shards)).astype(np.int32) if kind != _WORD else np.zeros(len(part), np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(part), kind, np.int32)), pa.array(shard), pa.array(part),
+                 *(pa.array(np.asarray(values[k][at:at + 100_000], np.int64)) if k in values else pa.array(np.zeros(len(part), np.int64)) for k in _STATS),
+                 pa.nulls(len(part), pa.list_(pa.string())), pa.nulls(len(part), pa.list_(pa.int64()))], schema=schema)
+
+    def files_row(shard, files, of):
+        return pa.RecordBatch.from_pylist([{"kind": _FILES, "shard": shard, "key": 0, **dict.fromkeys(_STATS, 0), "files": files, "of": of}], schema)
+
+    def about_words(pair, times):
+        """What complete counts of sorted pairs say about their first and second words."""
+        if len(pair):
+            start = _starts(pair >> 32)
+            yield from passed_on(_WORD, pair[start] >> 32, dict(zip(_STATS[1:], _sums(times, start))))
+            second, contexts = np.unique(pair & _LOW, return_counts=True)
+            yield from passed_on(_WORD, second, {"contexts": contexts})
+
+    def write_shard(batches):
+        shard, parts = 0, []
+        for batch in batches:
+            if batch.num_rows:
+                shard = batch["shard"][0].as_py()
+                parts += [unpack_sorted(runs.as_py(), 4) for runs in batch["runs"]]
+        if not parts:
             return
-        run, shard = table["run"].to_numpy(), table["shard"][0].as_py()
-        first = np.nonzero(np.append(True, run[1:] != run[:-1]))[0]
-        times = np.add.reduceat(table["count"].to_numpy().astype(np.int64), first)
-        context, word = table["context"].to_numpy()[first], table["word"].to_numpy()[first].astype(np.int64)
-        files = [write_array(folder, "runs", run[first]), write_array(folder, "run-counts", times.astype("<i4"))]
-        del table, run
-        of = np.bincount(np.minimum(times, 5), minlength=6)[1:5].tolist()
-        yield pa.RecordBatch.from_pylist([{"shard": shard, "pair": -1, "count": 0, **dict.fromkeys(_STATS[1:], 0), "files": files, "of": of}], runs_schema)
-        ending, before = np.unique(((context & 0xFFFFFFFF) << 32) | word, return_counts=True)
-        by_context = np.argsort(context, kind="stable")
-        context, times = context[by_context], times[by_context]
-        start = np.nonzero(np.append(True, context[1:] != context[:-1]))[0]
-        sums = [np.add.reduceat(v.astype(np.int64), start) for v in (times, times == 1, times == 2, times > 2)]
-        for pairs, values in ((ending, [before, *[np.zeros(len(ending), np.int64)] * 4]), (context[start], [np.zeros(len(start), np.int64), *sums])):
-            for at in range(0, len(pairs), 100_000):
-                part = pairs[at:at + 100_000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(plain.shard(part, shards).astype(np.int32)), pa.array(part), *(pa.array(v[at:at + 100_000].astype(np.int32)) for v in values),
-                     pa.nulls(len(part), pa.list_(pa.string())), pa.nulls(len(part), pa.list_(pa.int64()))], schema=runs_schema)
-
-    def write_contexts(batches):
-        table = _table(batches)
-        if table is not None:
-            pair = table["pair"].to_numpy()
-            first = np.nonzero(np.append(True, pair[1:] != pair[:-1]))[0]
-            yield pa.RecordBatch.from_pylist([{"shard": table["shard"][0].as_py(), "files": [write_array(folder, "contexts", pair[first]), *(
-                write_array(folder, f"context-{k}", np.add.reduceat(table[k].to_numpy(), first).astype("<i4")) for k in _STATS[1:])]}])
-
-    runs_schema = pa.schema([("shard", pa.int32()), ("pair", pa.int64()), ("count", pa.int32()), *((k, pa.int32()) for k in _STATS[1:]),
-                             ("files", pa.list_(pa.string())), ("of", pa.list_(pa.int64()))])
-    run_files, context_files, run_discount = (), (), np.zeros(4)
-    if order == 3:
-        runs = written(texts.mapInArrow(count_runs, "shard int, run long, context long, word int, count int").repartitionById(
-            shards, F.col("shard")).sortWithinPartitions("run").mapInArrow(write_runs, ", ".join(
-                ["shard int, pair long, count int", *(f"{k} int" for k in _STATS[1:]), "files array<string>, of array<long>"])), "run_statistics")
-        stored = {r["shard"]: r for r in runs.where("pair < 0").select("shard", "files", "of").collect()}  # a row for each shard
-        run_files = tuple(tuple(stored[i]["files"]) if i in stored else (empty,) * 2 for i in range(shards))
-        run_discount = discounts(np.sum([r["of"] for r in stored.values()], axis=0))
-        held = written(runs.where("total > 0").select("shard", "pair", *_STATS[1:]).repartitionById(shards, F.col("shard")).sortWithinPartitions(
-            "pair").mapInArrow(write_contexts, "shard long, files array<string>"), "run_contexts")
-        of_shard = {r["shard"]: tuple(r["files"]) for r in held.collect()}  # a row for each shard
-        context_files = tuple(of_shard.get(i, (empty,) * 5) for i in range(shards))
-        pair_counts = runs.where("count > 0").select("shard", "pair", "count")
-    else:
-        pair_counts = texts.mapInArrow(count_pairs, "shard int, pair long, count int")
-
-    def write_pairs(batches):
-        """Pairs arrive sorted: add up repeats, store them, and pass on what they say about their words."""
+        middle, before, word, times = np.concatenate(parts, axis=1)
+        del parts
+        pair, of = np.unique((middle.astype(np.int64) << 32) | before, return_inverse=True)
+        run, of = np.unique((of << 32) | word, return_inverse=True)
+        times = np.bincount(of, times).astype(np.int64)
+        of, word = run >> 32, run & _LOW
+        del run
+        middle, before = pair >> 32, pair & _LOW
+        if order == 3:
+            start = _starts(of)
+            many = (np.diff(np.append(start, len(of))) > FEW) | (np.isin(middle, plain.hot) & np.isin(before, plain.hot))
+            yield from passed_on(_CONTEXT, ((before << 32) | middle)[many], {k: v[many] for k, v in zip(_STATS[1:], _sums(times, start))})
+        middle = middle[of]
+        following, at = np.unique((middle << 32) | word, return_inverse=True)
+        count = np.bincount(at, None if order == 3 else times).astype(np.int64)
+        part = np.isin(following >> 32, plain.hot)
+        yield from passed_on(_PAIR, following[part], {"contexts": count[part]})
+        following, count = following[~part], count[~part]
+        yield from about_words(following, count)
+        heads = middle[_starts(middle)]
+        ends = lambda keys: np.append(np.searchsorted(keys, heads), len(keys)).astype("<i4")
+        runs = (before[of] << 32) | word if order == 3 else np.empty(0, np.int64)
+        yield files_row(shard, [
+            write_array(folder, "middle-words", heads.astype("<i4")), write_array(folder, "run-starts", ends(middle)),
+            write_array(folder, "pair-starts", ends(following >> 32)), write_array(folder, "runs", runs),
+            *_write_counts(folder, "run-counts", times[:len(runs)]), write_array(folder, "pairs", (following & _LOW).astype("<i4")),
+            *_write_counts(folder, "pair-counts", count)], _count_of_counts(times) + _count_of_counts(count))
+
+    def write_merged(batches):
+        """Rows about pairs arrive sorted: add up those of one pair."""
         table = _table(batches)
         if table is None:
             return
-        pair, shard = table["pair"].to_numpy(), table["shard"][0].as_py()
-        first = np.nonzero(np.append(True, pair[1:] != pair[:-1]))[0]
-        times, pair = np.add.reduceat(table["count"].to_numpy(), first), pair[first]
-        del table
-        files = [write_array(folder, "pairs", pair), write_array(folder, "pair-counts", times.astype("<i4"))]
-        of = np.bincount(np.minimum(times, 5), minlength=6)[1:5].tolist()
-        yield pa.RecordBatch.from_pylist([{"word": -1 - shard, **dict.fromkeys(_STATS, 0), "files": files, "of": of}], stats_schema)
-        context = pair >> 32
-        start = np.nonzero(np.append(True, context[1:] != context[:-1]))[0]
-        sums = [np.add.reduceat(v.astype(np.int64), start) for v in (times, times == 1, times == 2, times > 2)]
-        follower, contexts = np.unique(pair & 0xFFFFFFFF, return_counts=True)
-        for ids, values in ((context[start], [np.zeros(len(start), np.int64), *sums]),
-                            (follower, [contexts, *[np.zeros(len(follower), np.int64)] * 4])):
-            for at in range(0, len(ids), 100_000):
-                n = len(ids[at:at + 100_000])
-                yield pa.RecordBatch.from_arrays([pa.array(v[at:at + 100_000]) for v in (ids, *values)] + [
-                    pa.nulls(n, pa.list_(pa.string())), pa.nulls(n, pa.list_(pa.int64()))], schema=stats_schema)
-
-    stats_schema = pa.schema([("word", pa.int64()), *((s, pa.int64()) for s in _STATS),
-                              ("files", pa.list_(pa.string())), ("of", pa.list_(pa.int64()))])
-    told = pair_counts.repartitionById(
-        shards, F.col("shard")).sortWithinPartitions("pair").mapInArrow(
-        write_pairs, ", ".join(["word long", *(f"{s} long" for s in _STATS), "files array<string>", "of array<long>"]))
-    told = written(told.groupBy("word").agg(*(F.sum(s).alias(s) for s in _STATS), F.first("files", True).alias("files"),
-                                            F.first("of", True).alias("of")), "word_statistics")
-    pair_rows = {-1 - r["word"]: r for r in told.where("word < 0").select("word", "files", "of").collect()}  # a row for each shard
-    pair_files = tuple(tuple(pair_rows[i]["files"]) if i in pair_rows else (empty, empty) for i in range(shards))
-    discount = discounts(np.sum([r["of"] for r in pair_rows.values()], axis=0))
-    by_word = told.where("word >= 0")
-    level = by_word.agg(F.sum("contexts"), *(F.count_if(F.col("contexts") == i) for i in (1, 2, 3, 4)),
+        kind, files = table["kind"].to_numpy(), []
+        for wanted, names in ((_CONTEXT, _STATS[1:]), (_PAIR, _STATS[:1])):
+            rows = np.flatnonzero(kind == wanted)
+            keys = table["key"].to_numpy()[rows]
+            start = _starts(keys)
+            sums = [np.add.reduceat(table[n].to_numpy()[rows], start) if len(rows) else rows for n in names]
+            files += [write_array(folder, "merged", v.astype("<i8")) for v in (keys[start], *sums)]
+        yield files_row(table["shard"][0].as_py(), files, [0] * 4 + _count_of_counts(sums[0]))
+        yield from about_words(keys[start], sums[0])
+
+    schema = pa.schema([("kind", pa.int32()), ("shard", pa.int32()), ("key", pa.int64()), *((s, pa.int64()) for s in _STATS),
+                        ("files", pa.list_(pa.string())), ("of", pa.list_(pa.int64()))])
+    columns = ", ".join(["kind int, shard int, key long", *(f"{s} long" for s in _STATS), "files array<string>, of array<long>"])
+    known = written(texts.mapInArrow(count_runs, "shard int, runs binary").repartitionById(shards, F.col("shard")).mapInArrow(
+        write_shard, columns), "run_statistics")
+    merged = written(known.where(F.col("kind") >= _CONTEXT).repartitionById(shards, F.col("shard")).sortWithinPartitions("kind", "key").mapInArrow(
+        write_merged, columns), "merged_statistics")
+    shard_rows, merged_rows = ({r["shard"]: r for r in t.where(F.col("kind") == _FILES).select("shard", "files", "of").collect()}
+                               for t in (known, merged))  # a row for each shard
+    of = np.sum([r["of"] for r in [*shard_rows.values(), *merged_rows.values()]], axis=0)
+    run_discount, discount = discounts(of[:4]), discounts(of[4:])
+    shard_files = tuple(tuple(shard_rows[i]["files"]) if i in shard_rows else (empty,) * 11 for i in range(shards))
+    merged_files = [tuple(merged_rows[i]["files"]) if i in merged_rows else (empty,) * 7 for i in range(shards)]
+    told = written(known.unionByName(merged).where(F.col("kind") == _WORD).groupBy(F.col("key").alias("word")).agg(
+        *(F.sum(s).alias(s) for s in _STATS)), "word_statistics")
+    level = told.agg(F.sum("contexts"), *(F.count_if(F.col("contexts") == i) for i in (1, 2, 3, 4)),
                         F.count_if(F.col("contexts") > 2)).first()
     pairs, lower_discount = level[0], discounts(level[1:5])
     spare = float(lower_discount[1:] @ [level[1], level[2], level[5]]) / pairs
@@ -360,12 +457,11 @@ def train(docs: DataFrame, text_col: str = "text", shard_tokens: int = 4_000_000
     place = F.lit(-1)
     for base in word_base:
         place = place + (F.col("word") >= base).cast("int")
-    weights = written(by_word.select(place.alias("range"), "word", *_STATS).repartitionById(ranges, F.col("range")).sortWithinPartitions(
+    weights = written(told.select(place.alias("range"), "word", *_STATS).repartitionById(ranges, F.col("range")).sortWithinPartitions(
         "word").mapInArrow(write_weights, "range long, files array<string>"), "weight_files")
     rest = {r["range"]: tuple(r["files"]) for r in weights.collect()}  # a row for each range
-    return Model(tokens, words, unknown, discount,
-                 tuple((*f, *rest.get(i, (empty,) * 3)) for i, f in enumerate(word_files)), word_base, pair_files, plain.hot,
-                 run_files, context_files, run_discount)
+    return Model(tokens, words, unknown, discount, tuple((*f, *rest.get(i, (empty,) * 3)) for i, f in enumerate(word_files)), word_base,
+                 shard_files, tuple(f[:5] for f in merged_files), tuple(f[5:] for f in merged_files), plain.hot, order, run_discount)
 
 
 _SCORES = StructType([StructField("n_tokens", LongType()), StructField("n_known", LongType()),
