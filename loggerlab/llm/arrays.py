@@ -54,16 +54,16 @@ def map_array(uri: str, dtype: str) -> np.ndarray:
 
 
 def pack_sorted(columns: list[np.ndarray]) -> bytes:
-    """Columns of whole numbers under 2^32, the first one ascending, in few bytes:
+    """Columns of whole numbers, the first one ascending, in few bytes:
     bytes of the same place value lie side by side, which compresses well."""
-    table = np.array([np.diff(columns[0], prepend=0), *columns[1:]]).astype("<u4")
-    return zstandard.compress(np.ascontiguousarray(table.view(np.uint8).reshape(-1, 4).T).tobytes())
+    table = np.array([np.diff(columns[0], prepend=0), *columns[1:]], "<i8")
+    return zstandard.compress(np.ascontiguousarray(table.view(np.uint8).reshape(-1, 8).T).tobytes())
 
 
 def unpack_sorted(packed: bytes, columns: int) -> np.ndarray:
     """What ``pack_sorted`` packed, a row for each column."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    table = np.ascontiguousarray(planes.T).view("<u4").reshape(columns, -1)
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    table = np.ascontiguousarray(planes.T).view("<i8").reshape(columns, -1)
     table[0] = np.cumsum(table[0])
     return table
 

@@ -49,13 +49,21 @@ _LOW = 0xFFFFFFFF
 _FILES, _WORD, _CONTEXT, _PAIR = range(4)
 
 
+class _Hashes(dict):
+    """The hash of each word, worked out when it is first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = self[word] = xxhash.xxh64_intdigest(word)
+        return value
+
+
 def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every token of the texts, one after another, and the number
     of tokens of each text. The end token is the empty word."""
     words = [t.lower().split() for t in texts]
     sizes = np.array([len(w) + 1 for w in words])
     tokens = itertools.chain.from_iterable(itertools.chain(w, (b"",)) for w in words)
-    return np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, sizes.sum()).view(np.int64), sizes
+    return np.fromiter(map(_Hashes().__getitem__, tokens), np.uint64, sizes.sum()).view(np.int64), sizes
 
 
 def _mix(keys: np.ndarray) -> np.ndarray:
@@ -352,26 +360,32 @@ def train(docs: DataFrame, text_col: str = "text", shard_tokens: int = 4_000_000
                 yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in dealt], pa.int32()), pa.array([pack_sorted(
                     [v[rows] for v in (middle, before, word, times)]) for _, rows in dealt], pa.binary())], ["shard", "runs"])
 
-    def passed_on(kind, keys, values):
-        """Rows about words or pairs; those about pairs name the shard that merges them."""
-        for at in range(0, len(keys), 100_000):
-            part = keys[at:at + 100_000]
-            shard = (_mix(part) % np.uint64(shards)).astype(np.int32) if kind != _WORD else np.zeros(len(part), np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(part), kind, np.int32)), pa.array(shard), pa.array(part),
-                 *(pa.array(np.asarray(values[k][at:at + 100_000], np.int64)) if k in values else pa.array(np.zeros(len(part), np.int64)) for k in _STATS),
-                 pa.nulls(len(part), pa.list_(pa.string())), pa.nulls(len(part), pa.list_(pa.int64()))], schema=schema)
+    def row(**values):
+        return pa.RecordBatch.from_pylist([{"kind": _FILES, "shard": 0, "word": 0, **dict.fromkeys(_STATS, 0), **values}], schema)
 
-    def files_row(shard, files, of):
-        return pa.RecordBatch.from_pylist([{"kind": _FILES, "shard": shard, "key": 0, **dict.fromkeys(_STATS, 0), "files": files, "of": of}], schema)
+    def to_merge(kind, keys, values):
+        """Partial sums for pairs, packed for each shard that merges them."""
+        order = np.argsort(keys)
+        keys, values = keys[order], [v[order] for v in values]
+        for shard, rows in _by_shard(_mix(keys) % np.uint64(shards)) if len(keys) else ():
+            yield row(kind=kind, shard=shard, sums=pack_sorted([v[rows] for v in (keys, *values)]))
 
     def about_words(pair, times):
         """What complete counts of sorted pairs say about their first and second words."""
-        if len(pair):
-            start = _starts(pair >> 32)
-            yield from passed_on(_WORD, pair[start] >> 32, dict(zip(_STATS[1:], _sums(times, start))))
-            second, contexts = np.unique(pair & _LOW, return_counts=True)
-            yield from passed_on(_WORD, second, {"contexts": contexts})
+        if not len(pair):
+            return
+        start = _starts(pair >> 32)
+        words, contexts = np.unique(np.append(pair[start] >> 32, pair & _LOW), return_counts=True)
+        sums = np.zeros((len(_STATS), len(words)), np.int64)
+        first = np.searchsorted(words, pair[start] >> 32)
+        sums[0] = contexts
+        sums[0, first] -= 1
+        sums[1:, first] = _sums(times, start)
+        for at in range(0, len(words), 100_000):
+            n = len(words[at:at + 100_000])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(n, _WORD, np.int32)), pa.array(np.zeros(n, np.int32)), *(pa.array(v[at:at + n]) for v in (words, *sums)),
+                 *(pa.nulls(n, schema.field(name).type) for name in ("sums", "files", "of"))], schema=schema)
 
     def write_shard(batches):
         shard, parts = 0, []
@@ -383,7 +397,7 @@ def train(docs: DataFrame, text_col: str = "text", shard_tokens: int = 4_000_000
             return
         middle, before, word, times = np.concatenate(parts, axis=1)
         del parts
-        pair, of = np.unique((middle.astype(np.int64) << 32) | before, return_inverse=True)
+        pair, of = np.unique((middle << 32) | before, return_inverse=True)
         run, of = np.unique((of << 32) | word, return_inverse=True)
         times = np.bincount(of, times).astype(np.int64)
         of, word = run >> 32, run & _LOW
@@ -392,44 +406,47 @@ def train(docs: DataFrame, text_col: str = "text", shard_tokens: int = 4_000_000
         if order == 3:
             start = _starts(of)
             many = (np.diff(np.append(start, len(of))) > FEW) | (np.isin(middle, plain.hot) & np.isin(before, plain.hot))
-            yield from passed_on(_CONTEXT, ((before << 32) | middle)[many], {k: v[many] for k, v in zip(_STATS[1:], _sums(times, start))})
+            yield from to_merge(_CONTEXT, ((before << 32) | middle)[many], [v[many] for v in _sums(times, start)])
         middle = middle[of]
         following, at = np.unique((middle << 32) | word, return_inverse=True)
         count = np.bincount(at, None if order == 3 else times).astype(np.int64)
         part = np.isin(following >> 32, plain.hot)
-        yield from passed_on(_PAIR, following[part], {"contexts": count[part]})
+        yield from to_merge(_PAIR, following[part], [count[part]])
         following, count = following[~part], count[~part]
         yield from about_words(following, count)
         heads = middle[_starts(middle)]
         ends = lambda keys: np.append(np.searchsorted(keys, heads), len(keys)).astype("<i4")
         runs = (before[of] << 32) | word if order == 3 else np.empty(0, np.int64)
-        yield files_row(shard, [
+        yield row(shard=shard, files=[
             write_array(folder, "middle-words", heads.astype("<i4")), write_array(folder, "run-starts", ends(middle)),
             write_array(folder, "pair-starts", ends(following >> 32)), write_array(folder, "runs", runs),
             *_write_counts(folder, "run-counts", times[:len(runs)]), write_array(folder, "pairs", (following & _LOW).astype("<i4")),
-            *_write_counts(folder, "pair-counts", count)], _count_of_counts(times) + _count_of_counts(count))
+            *_write_counts(folder, "pair-counts", count)], of=_count_of_counts(times) + _count_of_counts(count))
 
     def write_merged(batches):
-        """Rows about pairs arrive sorted: add up those of one pair."""
-        table = _table(batches)
-        if table is None:
-            return
-        kind, files = table["kind"].to_numpy(), []
-        for wanted, names in ((_CONTEXT, _STATS[1:]), (_PAIR, _STATS[:1])):
-            rows = np.flatnonzero(kind == wanted)
-            keys = table["key"].to_numpy()[rows]
-            start = _starts(keys)
-            sums = [np.add.reduceat(table[n].to_numpy()[rows], start) if len(rows) else rows for n in names]
-            files += [write_array(folder, "merged", v.astype("<i8")) for v in (keys[start], *sums)]
-        yield files_row(table["shard"][0].as_py(), files, [0] * 4 + _count_of_counts(sums[0]))
-        yield from about_words(keys[start], sums[0])
-
-    schema = pa.schema([("kind", pa.int32()), ("shard", pa.int32()), ("key", pa.int64()), *((s, pa.int64()) for s in _STATS),
-                        ("files", pa.list_(pa.string())), ("of", pa.list_(pa.int64()))])
-    columns = ", ".join(["kind int, shard int, key long", *(f"{s} long" for s in _STATS), "files array<string>, of array<long>"])
+        """Add up the partial sums of each pair."""
+        shard, parts = 0, {_CONTEXT: [np.empty((5, 0), np.int64)], _PAIR: [np.empty((2, 0), np.int64)]}
+        for batch in batches:
+            for r in batch.to_pylist():
+                shard = r["shard"]
+                parts[r["kind"]].append(unpack_sorted(r["sums"], len(parts[r["kind"]][0])))
+        files = []
+        for found in parts.values():
+            found = np.concatenate(found, axis=1)
+            found = found[:, np.argsort(found[0], kind="stable")]
+            start = _starts(found[0])
+            keys, sums = found[0, start], np.add.reduceat(found[1:], start, axis=1) if len(start) else found[1:]
+            files += [write_array(folder, "merged", v.astype("<i8")) for v in (keys, *sums)]
+        if len(parts[_CONTEXT]) + len(parts[_PAIR]) > 2:
+            yield row(shard=shard, files=files, of=[0] * 4 + _count_of_counts(sums[0]))
+            yield from about_words(keys, sums[0])
+
+    schema = pa.schema([("kind", pa.int32()), ("shard", pa.int32()), ("word", pa.int64()), *((s, pa.int64()) for s in _STATS),
+                        ("sums", pa.binary()), ("files", pa.list_(pa.string())), ("of", pa.list_(pa.int64()))])
+    columns = ", ".join(["kind int, shard int, word long", *(f"{s} long" for s in _STATS), "sums binary, files array<string>, of array<long>"])
     known = written(texts.mapInArrow(count_runs, "shard int, runs binary").repartitionById(shards, F.col("shard")).mapInArrow(
         write_shard, columns), "run_statistics")
-    merged = written(known.where(F.col("kind") >= _CONTEXT).repartitionById(shards, F.col("shard")).sortWithinPartitions("kind", "key").mapInArrow(
+    merged = written(known.where(F.col("kind") >= _CONTEXT).select("kind", "shard", "sums").repartitionById(shards, F.col("shard")).mapInArrow(
         write_merged, columns), "merged_statistics")
     shard_rows, merged_rows = ({r["shard"]: r for r in t.where(F.col("kind") == _FILES).select("shard", "files", "of").collect()}
                                for t in (known, merged))  # a row for each shard
@@ -437,7 +454,7 @@ def train(docs: DataFrame, text_col: str = "text", shard_tokens: int = 4_000_000
     run_discount, discount = discounts(of[:4]), discounts(of[4:])
     shard_files = tuple(tuple(shard_rows[i]["files"]) if i in shard_rows else (empty,) * 11 for i in range(shards))
     merged_files = [tuple(merged_rows[i]["files"]) if i in merged_rows else (empty,) * 7 for i in range(shards)]
-    told = written(known.unionByName(merged).where(F.col("kind") == _WORD).groupBy(F.col("key").alias("word")).agg(
+    told = written(known.unionByName(merged).where(F.col("kind") == _WORD).groupBy("word").agg(
         *(F.sum(s).alias(s) for s in _STATS)), "word_statistics")
     level = told.agg(F.sum("contexts"), *(F.count_if(F.col("contexts") == i) for i in (1, 2, 3, 4)),
                         F.count_if(F.col("contexts") > 2)).first()

@@ -71,5 +71,5 @@ def test_scores_equal_a_plain_version(spark, order):
 
 
 def test_packed_columns_come_back():
-    columns = [np.array([3, 3, 2 ** 31]), np.array([7, 0, 2 ** 32 - 1]), np.array([1, 2, 3])]
+    columns = [np.array([3, 3, 2 ** 62]), np.array([7, 0, 2 ** 40]), np.array([1, 2, 3])]
     assert (unpack_sorted(pack_sorted(columns), 3) == columns).all()
