@@ -481,7 +481,7 @@ def score(text: Column, model: Model) -> Column:
     """A struct of n_tokens, n_known, base_score and score (log10 probabilities) for each text."""
     @F.arrow_udf(_SCORES)
     def scores(texts: pa.Array) -> pa.Array:
-        parts = [model.score(part) for part in text_slices(texts)]
+        parts = [model.score(part) for part in text_slices(texts, 4 << 20)]
         columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0, t) for t in ("i8", "i8", "f8", "f8")]
         return pa.StructArray.from_arrays([pa.array(c) for c in columns], _SCORES.names)
 
