@@ -134,3 +134,8 @@ def test_nested_levels_equal_one_level(rd):
                  F.when(F.col("date_time").isNull(), F.floor(F.col("reading_id") / 1024))],
         levels=[1, 1, 2])
     assert nested.select("reading_id", "p").exceptAll(one.select("reading_id", "p")).count() == 0
+
+
+def test_a_season_has_few_buckets(spark):
+    hours = spark.sql("select id as reading_id, timestamp_ntz'2021-05-01 00:00:00' + make_dt_interval(0, cast(id as int)) as date_time from range(24 * 120)")
+    assert hours.select(*time_buckets()).distinct().count() == 4
