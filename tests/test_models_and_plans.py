@@ -152,3 +152,11 @@ def test_station_groups_in_a_crowded_area(spark):
         for s, _, _ in pos:
             comps.setdefault(find(s), []).append(s)
         assert got == {s: (min(c), len(c)) for c in comps.values() for s in c}
+
+
+def test_labelled_features_equal_those_over_all_readings(spark, root):
+    rd = tables.readings(spark, os.path.join(root, "sf0.001"))
+    cleaned = rd.where("reading_id % 50 = 0 and station_id % 3 = 0").select("reading_id", *exposure.SERIES_KEYS, F.lit(True).alias("exposed"))
+    got = exposure.labelled_features(rd, cleaned)
+    want = exposure.exposure_features(rd).where("reading_id % 50 = 0 and station_id % 3 = 0")
+    assert got.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
