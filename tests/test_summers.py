@@ -56,3 +56,19 @@ def test_bounds_hold():
     low, high = summers.ranges_near(temps)
     for i in range(40):
         assert (summers.least_distances(temps[:, i], low, high) <= summers.warped_distances(temps[:, i], temps) + 1e-9).all()
+
+
+def test_two_blocks_are_compared_in_few_passes(monkeypatch):
+    """Invented curves: whatever the number of seasons, many pairs go through one pass, once for both sides."""
+    rng, passes = np.random.default_rng(3), []
+    temps = rng.normal(size=(summers.DAYS, 120)).cumsum(axis=0)
+    temps[rng.random(temps.shape) < 0.1] = np.nan
+    seasons, reach = np.stack([np.full(120, 2020), np.arange(120)], axis=1), np.full(120, np.inf)
+    plain = summers.warped_distances
+    monkeypatch.setattr(summers, "warped_distances", lambda a, b: passes.append(b.shape[1]) or plain(a, b))
+    found = summers.nearest_across((seasons[:60], temps[:, :60], reach[:60]), (seasons[60:], temps[:, 60:], reach[60:]), 3).to_pylist()
+    assert sum(passes) <= 60 * 60 and len(passes) <= 60 * 60 / summers.AT_ONCE + 1
+    for i in range(120):
+        others = range(60, 120) if i < 60 else range(60)
+        want = sorted((round(float(d), 6), j) for j, d in zip(others, plain(temps[:, i], temps[:, list(others)])) if np.isfinite(d))[:3]
+        assert sorted((round(r["distance"], 6), r["other_station_id"]) for r in found if r["station_id"] == i) == want
