@@ -8,6 +8,12 @@ match begins; where they have it backwards and the readings after differ, one en
 Matches are read off these two kinds of rows, whatever their length. Since a stretch
 must have different values before it is compared, ice and other still water never
 bring all loggers together under one hash.
+
+These rows take several times the room of the readings, so they are made only where a
+match is possible. Each stretch is first known by a landmark: of all short runs of
+readings in it, the one with the least hash. Equal stretches have equal landmarks, and
+neighbouring stretches mostly share theirs, so a series has few of them. Only stretches
+whose landmark is found under several stations are looked at as a whole.
 """
 
 from __future__ import annotations
@@ -20,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loggerlab.functions.times import MICROS_PER_HOUR, epoch_micros
+from loggerlab.operators.ordering import join_on_keys
 from loggerlab.operators.quality import LOGGER_KEYS, dedupe_readings
 from loggerlab.plans.output import written
 
@@ -61,30 +68,71 @@ def _rolling(tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray, origin: n
     return ((sums[ends] - sums[starts]) * inverse[origin]).view(np.int64)
 
 
-def stretch_edges(temps: np.ndarray, at: np.ndarray, min_readings: int, min_values: int) -> list[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
-    """Hashes of the stretches that begin, and of those that end, at each place: (begins, places, values' hash, steps' hash)."""
-    values, steps = temps.tolist(), np.diff(at, prepend=at[:1])
+def _stretches(temps: np.ndarray, min_readings: int, min_values: int) -> list[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
+    """The shortest stretches that begin, and those that end, at each place: (begins, places, starts, ends)."""
+    values, out = temps.tolist(), []
     ends = shortest_stretches(values, min_readings, min_values)
     starts = len(values) - shortest_stretches(values[::-1], min_readings, min_values)[::-1]
-    out = []
     for begins, a, b in ((True, np.arange(len(values)), ends), (False, starts, np.arange(len(values)) + 1)):
         found = (b > 0) & (a < len(values))
-        a, b = a[found], b[found]
-        out.append((begins, np.flatnonzero(found), _rolling((temps + 0.0).view(np.int64), a, b, a), _rolling(steps, a + 1, b, a)))
+        out.append((begins, np.flatnonzero(found), a[found], b[found]))
+    return out
+
+
+def stretch_edges(temps: np.ndarray, at: np.ndarray, min_readings: int, min_values: int) -> list[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes of the stretches that begin, and of those that end, at each place: (begins, places, values' hash, steps' hash)."""
+    values, steps = (temps + 0.0).view(np.int64), np.diff(at, prepend=at[:1])
+    return [(begins, places, _rolling(values, a, b, a), _rolling(steps, a + 1, b, a))
+            for begins, places, a, b in _stretches(temps, min_readings, min_values)]
+
+
+def _least(x: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The least of ``x[start:end]`` for each start and end, from runs of 1, 2, 4 and so on values."""
+    out, levels = np.empty(len(starts), x.dtype), np.frexp(ends - starts)[1] - 1
+    for level in range(levels.max(initial=-1) + 1):
+        at = np.flatnonzero(levels == level)
+        out[at] = np.minimum(x[starts[at]], x[ends[at] - (1 << level)])
+        x = np.minimum(x[:-(1 << level)], x[1 << level:])
     return out
 
 
+def landmarks(temps: np.ndarray, at: np.ndarray, min_readings: int, min_values: int) -> tuple[np.ndarray, np.ndarray]:
+    """The landmarks of the stretches that begin, and of those that end, in the order of ``stretch_edges``."""
+    size = (min_readings + 1) // 2
+    if len(temps) < min_readings:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    a = np.arange(len(temps) - size + 1)
+    runs = _mixed(_rolling((temps + 0.0).view(np.int64), a, a + size, a)) + _mixed(_rolling(np.diff(at, prepend=at[:1]), a + 1, a + size, a)) * np.uint64(_STEP)
+    # Runs with few changes are alike under many stations and serve only where there is no other.
+    changes = np.concatenate([[0], np.cumsum(np.diff(temps, prepend=temps[:1]) != 0)])
+    flat = changes[a + size] - changes[a + 1] < (min_values - 1) // 2
+    runs = (_mixed(runs) >> np.uint64(1)) | (flat.astype(np.uint64) << np.uint64(63))
+    return tuple(_least(runs, starts, ends - size + 1).view(np.int64) for _, _, starts, ends in _stretches(temps, min_readings, min_values))
+
+
 def repeated_stretches(rd: DataFrame, min_readings: int = 48, min_values: int = 10) -> DataFrame:
     """One row for each longest stretch with the same temperatures at the same time
     steps under two stations, also if all its times are shifted.
 
     Of readings stored more than once, the first counts. A logger's season is
     sorted as a whole; all else is joined by hash."""
-    def edges(key: tuple[pa.Scalar, ...], series: pa.Table) -> pa.Table:
-        series = series.sort_by([("at", "ascending"), ("reading_id", "ascending")])
+    in_order = [("at", "ascending"), ("reading_id", "ascending")]
+
+    def marks(key: tuple[pa.Scalar, ...], series: pa.Table) -> pa.Table:
+        series = series.sort_by(in_order)
+        found = np.unique(np.concatenate(landmarks(series["temp_c"].to_numpy(), series["at"].to_numpy(), min_readings, min_values)))
+        return pa.table({**{c: pa.repeat(k, len(found)) for c, k in zip(LOGGER_KEYS, key)}, "landmark": found})
+
+    def edges(key: tuple[pa.Scalar, ...], series: pa.Table, shared: pa.Table) -> pa.Table:
+        series = series.sort_by(in_order)
         temps, at, ids = (series[c].to_numpy() for c in ("temp_c", "at", "reading_id"))
-        station, parts = key[1].as_py(), []
-        for begins, places, h1, h2 in stretch_edges(temps, at, min_readings, min_values):
+        station, parts = key[1].as_py(), [_EDGES.empty_table()]
+        if not len(series) or not len(shared):
+            return parts[0]
+        marked = landmarks(temps, at, min_readings, min_values)
+        for (begins, places, h1, h2), own in zip(stretch_edges(temps, at, min_readings, min_values), marked):
+            known = np.isin(own, shared["landmark"].to_numpy())
+            places, h1, h2 = places[known], h1[known], h2[known]
             beside = places - 1 if begins else places + 1
             outside = (beside < 0) | (beside >= len(at))
             beside = np.where(outside, 0, beside)
@@ -95,9 +143,15 @@ def repeated_stretches(rd: DataFrame, min_readings: int = 48, min_values: int =
                 pa.array(np.abs(at[places] - at[beside]), mask=outside)], schema=_EDGES))
         return pa.concat_tables(parts)
 
-    rows = dedupe_readings(rd.where("date_time is not null and temp_c is not null")).select(
-        *LOGGER_KEYS, "reading_id", "temp_c", epoch_micros("date_time").alias("at"))
-    hashed = written(rows.groupBy(*LOGGER_KEYS).applyInArrow(
+    usable = rd.where("date_time is not null and temp_c is not null")
+    rows = lambda of: dedupe_readings(of).select(*LOGGER_KEYS, "reading_id", "temp_c", epoch_micros("date_time").alias("at"))
+    marked = written(rows(usable).groupBy(*LOGGER_KEYS).applyInArrow(
+        marks, "year int, station_id long, logger_sn string, landmark long"), "stretch_landmarks")
+    common = marked.groupBy("landmark").agg(F.min("station_id").alias("a"), F.max("station_id").alias("b")).where("a < b").select("landmark")
+    common = written(marked.join(common, "landmark", "left_semi"), "shared_landmarks")
+    # Copies of a reading are in the same series, so whole series can be left out before.
+    possible = join_on_keys(usable, common.select(*LOGGER_KEYS).distinct(), LOGGER_KEYS, "left_semi")
+    hashed = written(rows(possible).groupBy(*LOGGER_KEYS).cogroup(common.groupBy(*LOGGER_KEYS)).applyInArrow(
         edges, "series long, station_id long, begins boolean, h1 long, h2 long, place long, reading_id long, at long, beside double, step long"), "stretch_edges")
     hashes = ["begins", "h1", "h2"]
     several = hashed.groupBy(*hashes).agg(F.min("station_id").alias("a"), F.max("station_id").alias("b")).where("a < b").select(*hashes)

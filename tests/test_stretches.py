@@ -5,9 +5,10 @@ import os
 import random
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from loggerlab.operators.stretches import repeated_stretches
+from loggerlab.operators.stretches import landmarks, repeated_stretches
 from loggerlab.sources import tables
 from loggerlab.sources.tables import READINGS_SCHEMA
 
@@ -77,3 +78,12 @@ def test_planted_copy_in_stored_readings(spark, root):
         "reading_id": F.col("reading_id") + 10**9, "station_id": F.lit(1).cast("long"), "date_time": F.expr("date_time + interval 3 hours"), "date": F.expr("cast(date_time + interval 3 hours as date)")})
     found = {tuple(r) for r in repeated_stretches(rd.unionByName(copied)).collect()} - before
     assert {(r[2], r[3], r[4]) for r in found if r[3] == key["station_id"]} == {(1, key["station_id"], -3.0)}
+
+
+def test_landmarks_are_few_and_shared_by_equal_stretches():
+    """Invented series: one is a part of the other, some hours later."""
+    rng = np.random.default_rng(5)
+    temps, at = np.round(rng.normal(size=5000).cumsum(), 2), np.arange(5000) * 3600
+    whole, part = (np.concatenate(landmarks(t, x, 48, 10)) for t, x in ((temps, at), (temps[1000:1048], at[:48])))
+    assert len(part) == 2 and np.isin(part, whole).all()
+    assert len(np.unique(whole)) < len(temps) / 8
